@@ -148,12 +148,13 @@ def sync_snapshot_dimension(
 def disagreements(dimension: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Keys where a dimension and its source disagree: 'missing', 'extra' or 'differs' (audit columns ignored)."""
     k = spec.key
-    d = dimension.select(k, *spec.tracked).alias("d")
-    s = source.select(k, *spec.tracked).alias("s")
+    d = dimension.select(k, *spec.tracked, F.lit(True).alias("_in_d")).alias("d")
+    s = source.select(k, *spec.tracked, F.lit(True).alias("_in_s")).alias("s")
     joined = s.join(d, F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")), "full_outer")
+    in_s, in_d = F.col("_in_s").isNotNull(), F.col("_in_d").isNotNull()
     issue = (
-        F.when(F.col(f"d.{k}").isNull() & F.col(f"s.{k}").isNotNull(), F.lit("missing"))
-        .when(F.col(f"s.{k}").isNull() & F.col(f"d.{k}").isNotNull(), F.lit("extra"))
+        F.when(in_s & ~in_d, F.lit("missing"))
+        .when(in_d & ~in_s, F.lit("extra"))
         .when(differs("s", "d", spec.tracked), F.lit("differs"))
     )
     flagged = joined.select(F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias("key_value"), issue.alias("issue"))

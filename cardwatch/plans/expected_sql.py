@@ -281,3 +281,244 @@ FROM dwh_accounts WHERE client IS NOT NULL AND client NOT IN (SELECT client_id F
 UNION ALL
 SELECT 'CARDS', card_num, account_num FROM dwh_cards
 WHERE account_num IS NOT NULL AND account_num NOT IN (SELECT account_num FROM dwh_accounts WHERE account_num IS NOT NULL)"""
+
+# --- incremental loads and dimensions --------------------------------------------
+
+# Per dimension, the extraction lower bound: 1900-01-01 for a NULL mark, the
+# smallest timestamp for a missing row (no lower bound).
+_BOUNDS = r"""
+bounds AS (
+  SELECT n.t AS table_name,
+         CASE WHEN m.n IS NULL THEN TIMESTAMP '0001-01-01' ELSE coalesce(m.mx, TIMESTAMP '1900-01-01') END AS lo,
+         m.n IS NOT NULL AS has_row, m.mx
+  FROM (VALUES ('TERMINALS'), ('CARDS'), ('ACCOUNTS'), ('CLIENTS')) n(t)
+  LEFT JOIN (SELECT table_name, count(*) AS n, max(last_update_dt) AS mx FROM load_marks
+             WHERE table_db = 'BANK' GROUP BY table_name) m ON m.table_name = n.t
+)"""
+
+_SOURCES = r"""
+src_clients AS (SELECT client_id, last_name, first_name, patronymic, date_of_birth, passport_num,
+                       passport_valid_to, phone, create_dt, update_dt FROM bank_clients),
+src_accounts AS (SELECT account AS account_num, valid_to, client, create_dt, update_dt FROM bank_accounts),
+src_cards AS (SELECT card_num, account AS account_num, create_dt, update_dt FROM bank_cards)"""
+
+_TRACKED = {
+    "clients": ("client_id", ["last_name", "first_name", "patronymic", "date_of_birth", "passport_num", "passport_valid_to", "phone"]),
+    "accounts": ("account_num", ["valid_to", "client"]),
+    "cards": ("card_num", ["account_num"]),
+    "terminals": ("terminal_id", ["terminal_type", "terminal_city", "terminal_address"]),
+}
+_UPPER = {"clients": "CLIENTS", "accounts": "ACCOUNTS", "cards": "CARDS", "terminals": "TERMINALS"}
+
+
+def _increment_ctes(dim: str) -> str:
+    key, tracked = _TRACKED[dim]
+    differs = " OR ".join(f"s.{c} IS DISTINCT FROM t.{c}" for c in tracked)
+    return f"""
+inc_{dim} AS (SELECT * FROM src_{dim}
+              WHERE coalesce(update_dt, create_dt) >= (SELECT lo FROM bounds WHERE table_name = '{_UPPER[dim]}')),
+dup_{dim} AS (SELECT {key} FROM inc_{dim} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1),
+acc_{dim} AS (SELECT * FROM inc_{dim} WHERE {key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM dup_{dim})),
+chg_{dim} AS (
+  SELECT s.*, CASE WHEN t.{key} IS NULL THEN 'insert' ELSE 'update' END AS change
+  FROM acc_{dim} s LEFT JOIN dwh_{dim} t ON t.{key} = s.{key}
+  WHERE t.{key} IS NULL OR {differs}
+)"""
+
+
+def _synced_cte(dim: str, live: str) -> str:
+    key, tracked = _TRACKED[dim]
+    cols = ", ".join([key, *tracked, "create_dt", "update_dt"])
+    return f"""
+synced_{dim} AS (
+  SELECT {cols} FROM dwh_{dim}
+  WHERE {key} NOT IN (SELECT {key} FROM chg_{dim}) AND {live}
+  UNION ALL
+  SELECT {cols} FROM chg_{dim}
+)"""
+
+
+_SNAPSHOT = f"""
+tfiles AS (SELECT *, {file_dt('file_name')} AS fdt FROM terminal_files),
+newest AS (SELECT max(fdt) AS d FROM tfiles),
+src_terminals AS (
+  SELECT terminal_id, terminal_type, terminal_city, terminal_address, fdt AS create_dt,
+         CAST(NULL AS TIMESTAMP) AS update_dt
+  FROM tfiles WHERE fdt = (SELECT d FROM newest)
+    AND (SELECT d FROM newest) >= (SELECT lo FROM bounds WHERE table_name = 'TERMINALS')
+)"""
+
+_ALL_DIMS = (
+    _BOUNDS
+    + ","
+    + _SOURCES
+    + ","
+    + _SNAPSHOT
+    + ","
+    + ",".join(_increment_ctes(d) for d in ("clients", "accounts", "cards", "terminals"))
+    + ","
+    + _synced_cte("clients", "client_id IN (SELECT client_id FROM src_clients)")
+    + ","
+    + _synced_cte("accounts", "account_num IN (SELECT account_num FROM src_accounts)")
+    + ","
+    + _synced_cte("cards", "card_num IN (SELECT card_num FROM src_cards)")
+    + ","
+    + _synced_cte(
+        "terminals",
+        "(NOT EXISTS (SELECT 1 FROM src_terminals) OR terminal_id IN "
+        "(SELECT terminal_id FROM src_terminals WHERE terminal_id IS NOT NULL))",
+    )
+)
+
+CONFORM_COLUMNS = """SELECT nullif(account, '') AS account_num, valid_to, nullif(client, '') AS client, create_dt, update_dt
+FROM bank_accounts"""
+
+READ_WATERMARK = _with(_BOUNDS) + """SELECT table_name, coalesce(mx, TIMESTAMP '1900-01-01') AS low_mark, has_row
+FROM bounds"""
+
+INCREMENTAL_EXTRACT = _with(_ALL_DIMS) + " UNION ALL ".join(
+    f"SELECT '{_UPPER[d]}' AS table_name, {_TRACKED[d][0]} AS key_value, coalesce(update_dt, create_dt) AS change_dt "
+    f"FROM inc_{d}"
+    for d in ("clients", "accounts", "cards")
+)
+
+DETECT_CHANGES = _with(_ALL_DIMS) + " UNION ALL ".join(
+    f"SELECT '{_UPPER[d]}' AS table_name, {_TRACKED[d][0]} AS key_value, change FROM chg_{d}"
+    for d in ("clients", "accounts", "cards")
+)
+
+DETECT_DELETES = _with(_ALL_DIMS) + " UNION ALL ".join(
+    [
+        f"SELECT '{_UPPER[d]}' AS table_name, {_TRACKED[d][0]} AS key_value FROM dwh_{d} "
+        f"WHERE {_TRACKED[d][0]} NOT IN (SELECT {_TRACKED[d][0]} FROM src_{d})"
+        for d in ("clients", "accounts", "cards")
+    ]
+    + [
+        "SELECT 'TERMINALS', terminal_id FROM dwh_terminals WHERE EXISTS (SELECT 1 FROM src_terminals) "
+        "AND terminal_id NOT IN (SELECT terminal_id FROM src_terminals WHERE terminal_id IS NOT NULL)"
+    ]
+)
+
+SCD1_UPSERT = (
+    _with(_ALL_DIMS)
+    + """SELECT account_num, valid_to, client, create_dt, update_dt FROM dwh_accounts
+WHERE account_num NOT IN (SELECT account_num FROM chg_accounts)
+UNION ALL SELECT account_num, valid_to, client, create_dt, update_dt FROM chg_accounts"""
+)
+
+APPLY_DELETES = """SELECT card_num, account_num, create_dt, update_dt FROM dwh_cards
+WHERE card_num IN (SELECT card_num FROM bank_cards)"""
+
+SYNC_CLIENTS = _with(_ALL_DIMS) + "SELECT * FROM synced_clients"
+SYNC_ACCOUNTS = _with(_ALL_DIMS) + "SELECT * FROM synced_accounts"
+SYNC_CARDS = _with(_ALL_DIMS) + "SELECT * FROM synced_cards"
+SYNC_TERMINALS = _with(_ALL_DIMS) + "SELECT * FROM synced_terminals"
+
+ADVANCE_WATERMARK = (
+    _with(_ALL_DIMS)
+    + """, news AS (
+  SELECT 'CLIENTS' AS table_name, (SELECT max(coalesce(update_dt, create_dt)) FROM acc_clients) AS m
+  UNION ALL SELECT 'ACCOUNTS', (SELECT max(coalesce(update_dt, create_dt)) FROM acc_accounts)
+  UNION ALL SELECT 'CARDS', (SELECT max(coalesce(update_dt, create_dt)) FROM acc_cards)
+  UNION ALL SELECT 'TERMINALS', (SELECT max(create_dt) FROM src_terminals)
+), cur AS (SELECT DISTINCT table_db, table_name, last_update_dt FROM load_marks)
+SELECT cur.table_db, cur.table_name,
+       CASE WHEN cur.table_db = 'BANK' THEN coalesce(news.m, cur.last_update_dt) ELSE cur.last_update_dt END
+         AS last_update_dt
+FROM cur LEFT JOIN news ON cur.table_name = news.table_name
+UNION ALL
+SELECT 'BANK', news.table_name, news.m FROM news
+WHERE news.table_name NOT IN (SELECT table_name FROM load_marks WHERE table_db = 'BANK')"""
+)
+
+INCREMENT_KEY_CHECK = _with(_ALL_DIMS) + " UNION ALL ".join(
+    f"SELECT '{_UPPER[d]}' AS table_name, {_TRACKED[d][0]} AS key_value, count(*) AS n_rows FROM "
+    f"{'inc_' + d if d != 'terminals' else 'src_terminals'} GROUP BY {_TRACKED[d][0]} "
+    f"HAVING {_TRACKED[d][0]} IS NULL OR count(*) > 1"
+    for d in ("clients", "accounts", "cards", "terminals")
+)
+
+LATE_DIMENSION_CHANGES = _with(_ALL_DIMS) + " UNION ALL ".join(
+    f"""SELECT '{_UPPER[d]}' AS table_name, s.{_TRACKED[d][0]} AS key_value, coalesce(s.update_dt, s.create_dt) AS change_dt
+FROM src_{d} s LEFT JOIN dwh_{d} t ON t.{_TRACKED[d][0]} = s.{_TRACKED[d][0]}
+WHERE (t.{_TRACKED[d][0]} IS NOT NULL AND ({' OR '.join(f's.{c} IS DISTINCT FROM t.{c}' for c in _TRACKED[d][1])})
+       AND (coalesce(s.update_dt, s.create_dt) IS NULL
+            OR coalesce(s.update_dt, s.create_dt) < (SELECT lo FROM bounds WHERE table_name = '{_UPPER[d]}')))
+   OR (t.{_TRACKED[d][0]} IS NULL AND coalesce(s.update_dt, s.create_dt) IS NULL)"""
+    for d in ("clients", "accounts", "cards")
+)
+
+_NEWEST_TERMINALS = f"""newest_file AS (
+  SELECT terminal_id, terminal_type, terminal_city, terminal_address FROM terminal_files
+  WHERE {file_dt('file_name')} = (SELECT max({file_dt('file_name')}) FROM terminal_files)
+)"""
+
+
+def _reconcile(dim: str, source: str) -> str:
+    key, tracked = _TRACKED[dim]
+    differs = " OR ".join(f"s.{c} IS DISTINCT FROM d.{c}" for c in tracked)
+    return f"""SELECT '{_UPPER[dim]}' AS table_name, coalesce(s.{key}, d.{key}) AS key_value,
+       min(CASE WHEN d.{key} IS NULL THEN '1missing' WHEN s.{key} IS NULL THEN '2extra'
+                WHEN {differs} THEN '3differs' END)[2:] AS issue
+FROM {source} s FULL OUTER JOIN synced_{dim} d ON s.{key} IS NOT DISTINCT FROM d.{key}
+GROUP BY ALL HAVING issue IS NOT NULL"""
+
+
+DIMENSION_RECONCILIATION = (
+    _with(_ALL_DIMS, _NEWEST_TERMINALS)
+    + " UNION ALL ".join(
+        [
+            _reconcile("clients", "src_clients"),
+            _reconcile("accounts", "src_accounts"),
+            _reconcile("cards", "src_cards"),
+            _reconcile("terminals", "newest_file"),
+        ]
+    )
+)
+
+
+def _after_sync(text: str) -> str:
+    """The chain and the rules over the synced dimensions instead of the dwh_* tables."""
+    for old, new in (
+        ("dwh_clients", "synced_clients"),
+        ("dwh_accounts", "synced_accounts"),
+        ("dwh_cards", "synced_cards"),
+        ("chain", "chain_after"),
+        ("type1", "type1_after"),
+        ("type2", "type2_after"),
+        ("report AS", "report_after AS"),
+    ):
+        text = text.replace(old, new)
+    return text
+
+
+HIDDEN_FRAUD_EVENTS = (
+    _with(_ALL_DIMS, _FACT, _BLACKLIST, _CHAIN, _EVENTS, _after_sync(_CHAIN), _after_sync(_EVENTS))
+    + "SELECT * FROM report EXCEPT ALL SELECT * FROM report_after"
+)
+
+TERMINAL_SNAPSHOT_CHANGES = f"""WITH f AS (
+  SELECT {file_dt('file_name')} AS fdt, terminal_id, terminal_type, terminal_city, terminal_address
+  FROM terminal_files
+),
+seq AS (SELECT fdt, lag(fdt) OVER (ORDER BY fdt) AS prev FROM (SELECT DISTINCT fdt FROM f)),
+vers AS (
+  SELECT fdt, terminal_id, terminal_type, terminal_city, terminal_address FROM f WHERE terminal_id IS NOT NULL
+  UNION ALL
+  SELECT NULL, terminal_id, terminal_type, terminal_city, terminal_address FROM dwh_terminals
+  WHERE terminal_id IS NOT NULL
+),
+pairs AS (
+  SELECT s.fdt, x.terminal_id,
+         max(CASE WHEN x.fdt = s.fdt THEN 1 ELSE 0 END) AS in_cur,
+         max(CASE WHEN x.fdt IS NOT DISTINCT FROM s.prev THEN 1 ELSE 0 END) AS in_prev,
+         count(DISTINCT (x.terminal_type, x.terminal_city, x.terminal_address)) AS n_versions
+  FROM seq s JOIN vers x ON x.fdt = s.fdt OR x.fdt IS NOT DISTINCT FROM s.prev
+  GROUP BY s.fdt, x.terminal_id
+)
+SELECT seq.fdt AS file_dt, seq.prev AS prev_file_dt,
+       count(*) FILTER (WHERE in_cur = 1 AND in_prev = 0) AS n_added,
+       count(*) FILTER (WHERE in_cur = 0 AND in_prev = 1) AS n_removed,
+       count(*) FILTER (WHERE in_cur = 1 AND in_prev = 1 AND n_versions > 1) AS n_changed
+FROM seq LEFT JOIN pairs ON pairs.fdt = seq.fdt
+GROUP BY seq.fdt, seq.prev"""

@@ -43,6 +43,23 @@ CASES = {
     "blacklist_unknown_passports": (rj.blacklist_unknown_passports, sql.BLACKLIST_UNKNOWN_PASSPORTS),
     "shared_passports": (dj.shared_passports, sql.SHARED_PASSPORTS),
     "orphan_dimension_rows": (dj.orphan_dimension_rows, sql.ORPHAN_DIMENSION_ROWS),
+    "conform_columns": (dj.conform_columns, sql.CONFORM_COLUMNS),
+    "read_watermark": (dj.read_watermark, sql.READ_WATERMARK),
+    "incremental_extract": (dj.incremental_extract, sql.INCREMENTAL_EXTRACT),
+    "detect_changes": (dj.detect_changes, sql.DETECT_CHANGES),
+    "detect_deletes": (dj.detect_deletes, sql.DETECT_DELETES),
+    "scd1_upsert": (dj.scd1_upsert, sql.SCD1_UPSERT),
+    "apply_deletes": (dj.apply_deletes, sql.APPLY_DELETES),
+    "sync_clients": (dj.sync_clients, sql.SYNC_CLIENTS),
+    "sync_accounts": (dj.sync_accounts, sql.SYNC_ACCOUNTS),
+    "sync_cards": (dj.sync_cards, sql.SYNC_CARDS),
+    "sync_terminals": (dj.sync_terminals, sql.SYNC_TERMINALS),
+    "advance_watermark": (dj.advance_watermark, sql.ADVANCE_WATERMARK),
+    "increment_key_check": (dj.increment_key_check, sql.INCREMENT_KEY_CHECK),
+    "late_dimension_changes": (dj.late_dimension_changes, sql.LATE_DIMENSION_CHANGES),
+    "dimension_reconciliation": (dj.dimension_reconciliation, sql.DIMENSION_RECONCILIATION),
+    "terminal_snapshot_changes": (fj.terminal_snapshot_changes, sql.TERMINAL_SNAPSHOT_CHANGES),
+    "hidden_fraud_events": (rj.hidden_fraud_events, sql.HIDDEN_FRAUD_EVENTS),
 }
 
 
