@@ -522,3 +522,10 @@ SELECT seq.fdt AS file_dt, seq.prev AS prev_file_dt,
        count(*) FILTER (WHERE in_cur = 1 AND in_prev = 1 AND n_versions > 1) AS n_changed
 FROM seq LEFT JOIN pairs ON pairs.fdt = seq.fdt
 GROUP BY seq.fdt, seq.prev"""
+
+# The mart after one catch-up run into an empty mart: the report over the synced
+# dimensions and all accepted fact rows.
+DAILY_RUN = (
+    _with(_ALL_DIMS, _FACT, _BLACKLIST, _after_sync(_CHAIN), _after_sync(_EVENTS))
+    + "SELECT * FROM report_after"
+)
