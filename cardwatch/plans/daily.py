@@ -21,11 +21,11 @@ from cardwatch.functions import file_date
 from cardwatch.operators import fraud, incremental, scd, snapshots, transactions
 from cardwatch.operators.blacklist import blacklisted_passports
 from cardwatch.plans.warehouse import Attempt, Warehouse
-from cardwatch.schemas import EVENT_KEY_COLUMNS, SOURCE_DIMENSIONS, TERMINALS
+from cardwatch.schemas import SOURCE_DIMENSIONS, TERMINALS
+from cardwatch.sinks.mart import only_new_events
 
 StepHook = Callable[[str], None]
 
-# The event identity used to append only new events; NULL equals NULL.
 MODES = ("new", "append")
 
 
@@ -137,16 +137,6 @@ def report_rows(wh: Warehouse, at: Attempt, tx_files: DataFrame, bl_files: DataF
     return fraud.fraud_report(dims["CLIENTS"], dims["ACCOUNTS"], dims["CARDS"], pays, listed, keep_keys=True)
 
 
-def only_new_events(report: DataFrame, mart: DataFrame) -> DataFrame:
-    """Report rows whose event (type, client, account, card, transaction) the mart does not hold; repeats kept."""
-    held = mart.select(*[F.col(c).alias(f"_m_{c}") for c in EVENT_KEY_COLUMNS]).distinct()
-    on = None
-    for c in EVENT_KEY_COLUMNS:
-        cond = report[c].eqNullSafe(held[f"_m_{c}"])
-        on = cond if on is None else on & cond
-    return report.join(held, on, "left_anti")
-
-
 def run_daily(
     wh: Warehouse,
     feeds: Feeds,

@@ -175,12 +175,19 @@ class BatchedTable:
     def batches_of(self, df: DataFrame, item: str) -> DataFrame:
         return df.select(F.lit(item).alias("item"), F.col(self.batch_col).alias("batch")).distinct()
 
-    def append(self, df: DataFrame, item: str = "rows") -> str:
-        """Write and commit the batches in ``df`` (a batch written before is replaced)."""
+    def append(self, df: DataFrame, item: str = "rows", batches: list[str] | None = None) -> str:
+        """Write and commit the batches in ``df`` (a batch written before is replaced).
+
+        ``batches`` names them when the caller knows them, which saves a pass over ``df``.
+        """
         seq, _ = self.log.last()
         attempt = new_attempt(seq + 1)
         self.write(df, attempt)
-        self.log.commit(seq + 1, attempt, self.batches_of(df, item))
+        if batches is None:
+            listed = self.batches_of(df, item)
+        else:
+            listed = self.spark.createDataFrame([(item, b) for b in batches], "item string, batch string")
+        self.log.commit(seq + 1, attempt, listed)
         return attempt
 
     def read_visible(self, visible: DataFrame) -> DataFrame:
