@@ -100,6 +100,27 @@ def load_facts(wh: Warehouse, at: Attempt, feeds: Feeds) -> tuple[DataFrame, Dat
     return _batches("transactions", tx), _batches("blacklist", bl), _pending(feeds.terminals, wh.consumed("terminals"))
 
 
+def load_transaction_batch(wh: Warehouse, raw: DataFrame) -> None:
+    """Load raw transaction rows on their own: accepted rows to the fact, the rest to the quarantine, commit.
+
+    Files already committed are skipped, so loading the same files again adds nothing.
+    """
+    pending = _pending(raw, wh.consumed("transactions"))
+    at = wh.begin()
+    wh.transactions.write(_with_file_dt(transactions.to_fact(pending)), at.attempt)
+    wh.tx_quarantine.write(_with_file_dt(transactions.quarantine(pending)), at.attempt)
+    wh.commit(at, _batches("transactions", pending), items=())
+
+
+def load_blacklist_batch(wh: Warehouse, raw: DataFrame) -> None:
+    """Load raw blacklist rows on their own: rows dated at their file's date to the fact, commit."""
+    pending = _pending(raw, wh.consumed("blacklist"))
+    at = wh.begin()
+    day_rows = pending.filter(F.col("entry_dt") == file_date("file_name")).select("passport_num", "entry_dt", "file_name")
+    wh.blacklist.write(_with_file_dt(day_rows), at.attempt)
+    wh.commit(at, _batches("blacklist", pending), items=())
+
+
 def sync_dimensions(wh: Warehouse, at: Attempt, sources: Sources, pending_terminals: DataFrame) -> dict:
     """Sync the four dimensions from the last committed state; write snapshots and rejected rows.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.plans.daily import Feeds, Sources, backfill, run_daily
+from cardwatch.plans.daily import Feeds, Sources, backfill, load_blacklist_batch, load_transaction_batch, run_daily
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.schemas import ALL_DIMENSIONS, REPORT_COLUMNS
 from cardwatch.session import work_root
@@ -55,3 +55,21 @@ def daily_backfill(spark: SparkSession, root: str) -> DataFrame:
     wh = seeded_warehouse(spark, root, "daily-backfill")
     backfill(wh, feeds_of(spark, root), sources_of(spark, root))
     return wh.mart().select(*REPORT_COLUMNS)
+
+
+def load_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The pending transaction files loaded into an empty fact (twice: the second load adds nothing)."""
+    wh = Warehouse(spark, work_root(spark, "load-transactions"))
+    raw = read_table(spark, root, "transaction_files")
+    load_transaction_batch(wh, raw)
+    load_transaction_batch(wh, raw)
+    return wh.transaction_fact()
+
+
+def load_blacklist(spark: SparkSession, root: str) -> DataFrame:
+    """The pending blacklist files loaded into an empty blacklist fact (twice: the second adds nothing)."""
+    wh = Warehouse(spark, work_root(spark, "load-blacklist"))
+    raw = read_table(spark, root, "blacklist_files")
+    load_blacklist_batch(wh, raw)
+    load_blacklist_batch(wh, raw)
+    return wh.blacklist_fact().select("passport_num", "entry_dt")

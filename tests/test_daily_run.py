@@ -78,3 +78,10 @@ def test_append_mode_repeats_the_whole_report(spark, small_root):
     run_daily(wh, feeds, sources, mode="append")
     assert rows_of(wh.mart()) == first + first
     assert wh.mart().filter(F.col("event_type").isNull()).count() == 0
+
+
+def test_loading_files_twice_adds_nothing(spark, small_root):
+    from cardwatch.plans.run_jobs import load_blacklist, load_transactions
+
+    assert_same(load_transactions(spark, small_root), small_root, sql.LOAD_TRANSACTIONS)
+    assert_same(load_blacklist(spark, small_root), small_root, sql.LOAD_BLACKLIST)
