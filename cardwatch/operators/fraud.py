@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import full_name, report_time, strip_trailing_blanks
-from cardwatch.operators.joins import hot_keys, skew_safe_join
+from cardwatch.operators.joins import hot_keys, hot_keys_of_counts, skew_safe_join
 
 CHAIN_COLUMNS = (
     "last_name",
@@ -91,31 +91,74 @@ def _payments(payments: DataFrame) -> DataFrame:
     return payments.select(F.col("card_num").alias("tx_card"), *PAYMENT_COLUMNS)
 
 
-def _no_payment(paths: DataFrame, tx: DataFrame) -> DataFrame:
+class _PaymentProfile:
+    """One aggregation of the payments per card, reused for three purposes.
+
+    From the per-card row count and latest payment time come the hot cards (to
+    keep them out of shuffles), the set of cards that have any payment (for the
+    chain rows without payments) and the latest payment time overall (to prune
+    card paths that cannot break an expiry rule). The counts are combined on
+    each partition before the shuffle, and Spark reuses the one exchange.
+    """
+
+    def __init__(self, tx: DataFrame):
+        self.per_card = (
+            tx.filter(F.col("tx_card").isNotNull())
+            .groupBy("tx_card")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("trans_date").alias("last_dt"))
+        )
+        self._hot: list | None = None
+
+    @property
+    def hot(self) -> list:
+        if self._hot is None:
+            self._hot = hot_keys_of_counts(self.per_card, "tx_card", "n")
+        return self._hot
+
+    def paid_cards(self) -> DataFrame:
+        return self.per_card.select("tx_card")
+
+    def latest(self):
+        return self.per_card.select(F.max("last_dt")).scalar()
+
+
+_NULL_PAYMENT = {
+    "tx_card": "string",
+    "trans_id": "string",
+    "trans_date": "timestamp_ntz",
+    "oper_type": "string",
+    "oper_result": "string",
+    "amt": "decimal(18,2)",
+    "terminal": "string",
+}
+
+
+def _no_payment(paths: DataFrame, profile: _PaymentProfile) -> DataFrame:
     """Paths whose card has no payment at all (or that have no card), with NULL payment columns."""
-    paid = tx.select("tx_card").filter(F.col("tx_card").isNotNull()).distinct()
+    paid = profile.paid_cards()
     unpaid = paths.join(paid, paths["card_key"] == paid["tx_card"], "left_anti")
-    nulls = {"tx_card": F.lit(None).cast("string")}
-    nulls.update({c: F.lit(None).cast(t) for c, t in tx.dtypes if c != "tx_card"})
-    return unpaid.withColumns(nulls)
+    return unpaid.withColumns({c: F.lit(None).cast(t) for c, t in _NULL_PAYMENT.items()})
 
 
-def _paid(paths: DataFrame, tx: DataFrame, condition: Column | None = None, how: str = "inner", hot: list | None = None) -> DataFrame:
+def _paid(
+    paths: DataFrame, tx: DataFrame, profile: _PaymentProfile, condition: Column | None = None, how: str = "inner"
+) -> DataFrame:
     """Payments joined to the card paths that lead to them (and that pass ``condition``)."""
     with_card = paths.filter(F.col("card_key").isNotNull())
-    return skew_safe_join(tx, with_card, "tx_card", "card_key", how, condition, hot=hot)
+    return skew_safe_join(tx, with_card, "tx_card", "card_key", how, condition, hot=profile.hot)
 
 
 def chain(clients: DataFrame, accounts: DataFrame, cards: DataFrame, payments: DataFrame) -> DataFrame:
     """The whole chain: every path with each of its payments, or once with NULL payment columns."""
     paths = dimension_paths(clients, accounts, cards)
     tx = _payments(payments)
-    return _paid(paths, tx).unionByName(_no_payment(paths, tx))
+    profile = _PaymentProfile(tx)
+    return _paid(paths, tx, profile).unionByName(_no_payment(paths, profile))
 
 
-def _risky(paths: DataFrame, tx: DataFrame) -> DataFrame:
+def _risky(paths: DataFrame, profile: _PaymentProfile) -> DataFrame:
     """Paths that can break a rule: blacklisted, or an expiry before the latest payment time."""
-    latest = tx.select(F.max("trans_date")).scalar()
+    latest = profile.latest()
     earliest_expiry = F.least(F.col("passport_valid_to"), F.col("valid_to"))
     return paths.filter(F.col("card_key").isNotNull() & (F.col("blacklisted") | (earliest_expiry < latest)))
 
@@ -132,9 +175,9 @@ def expired_passport_rows(clients: DataFrame, accounts: DataFrame, cards: DataFr
     """Chain rows whose payment came after the passport's expiry; repeated payments repeat."""
     paths = dimension_paths(clients, accounts, cards)
     tx = _payments(payments)
-    latest = tx.select(F.max("trans_date")).scalar()
-    risky = paths.filter(F.col("passport_valid_to") < latest)
-    return _paid(risky, tx, F.col("passport_valid_to") < F.col("trans_date")).select(*CHAIN_COLUMNS)
+    profile = _PaymentProfile(tx)
+    risky = paths.filter(F.col("passport_valid_to") < profile.latest())
+    return _paid(risky, tx, profile, F.col("passport_valid_to") < F.col("trans_date")).select(*CHAIN_COLUMNS)
 
 
 def blacklisted_passport_rows(
@@ -143,7 +186,8 @@ def blacklisted_passport_rows(
     """Every chain row of a blacklisted client, with or without a payment."""
     paths = dimension_paths(clients, accounts, cards, blacklist).filter(F.col("blacklisted"))
     tx = _payments(payments)
-    return _paid(paths, tx).unionByName(_no_payment(paths, tx)).select(*CHAIN_COLUMNS)
+    profile = _PaymentProfile(tx)
+    return _paid(paths, tx, profile).unionByName(_no_payment(paths, profile)).select(*CHAIN_COLUMNS)
 
 
 def fraud_events(
@@ -157,10 +201,11 @@ def fraud_events(
     """
     paths = dimension_paths(clients, accounts, cards, blacklist)
     tx = _payments(payments)
-    risky = _risky(paths, tx)
-    paid = _paid(risky, tx, _passport_rule() | _account_rule())
+    profile = _PaymentProfile(tx)
+    risky = _risky(paths, profile)
+    paid = _paid(risky, tx, profile, _passport_rule() | _account_rule())
 
-    unpaid_listed = _no_payment(paths.filter(F.col("blacklisted")), tx)
+    unpaid_listed = _no_payment(paths.filter(F.col("blacklisted")), profile)
     type1_rows = paid.filter(_passport_rule()).unionByName(unpaid_listed)
     type1 = (
         type1_rows.groupBy(*CHAIN_COLUMNS)
@@ -201,8 +246,9 @@ def flagged_payments(
     """Payment rows that break any rule through any path, each payment row once (a semi-join)."""
     paths = dimension_paths(clients, accounts, cards, blacklist)
     tx = _payments(payments)
-    risky = _risky(paths, tx)
-    flagged = _paid(risky, tx, _passport_rule() | _account_rule(), how="left_semi")
+    profile = _PaymentProfile(tx)
+    risky = _risky(paths, profile)
+    flagged = _paid(risky, tx, profile, _passport_rule() | _account_rule(), how="left_semi")
     return flagged.withColumnRenamed("tx_card", "card_num")
 
 

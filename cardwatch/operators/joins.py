@@ -33,14 +33,28 @@ def hot_keys(
 ) -> list:
     """Keys of ``df`` holding more than ``1/max_hot`` of its rows (and at least ``min_rows``).
 
-    The counts are pre-aggregated on each partition before the shuffle, and the
-    total is a scalar subquery over the same counts, so this is one job. At most
+    The counts are pre-aggregated on each partition before the shuffle. At most
     ``max_hot`` keys can pass, which bounds what reaches the driver.
     """
-    counts = df.groupBy(key).count().filter(F.col(key).isNotNull())
-    total = counts.select(F.sum("count")).scalar()
+    return hot_keys_of_counts(df.groupBy(key).count(), key, "count", max_hot, min_rows)
+
+
+def hot_keys_of_counts(
+    counts: DataFrame,
+    key: str,
+    count_col: str,
+    max_hot: int = DEFAULT_MAX_HOT,
+    min_rows: int = DEFAULT_MIN_HOT_ROWS,
+) -> list:
+    """:func:`hot_keys` from per-key row counts already computed (one row per key).
+
+    The total is a scalar subquery over the same counts, so the exchange that
+    produces them is computed once.
+    """
+    counts = counts.filter(F.col(key).isNotNull())
+    total = counts.select(F.sum(count_col)).scalar()
     threshold = F.greatest(total / F.lit(max_hot), F.lit(min_rows))
-    rows = counts.filter(F.col("count") > threshold).select(key).collect()
+    rows = counts.filter(F.col(count_col) > threshold).select(key).collect()
     return [r[0] for r in rows]
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from cardwatch.functions import file_date, full_name, report_time
 from cardwatch.operators import blacklist as bl
 from cardwatch.operators import snapshots, transactions
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_feed, read_table
 
 
 def transaction_fact(spark: SparkSession, root: str) -> DataFrame:
     """Accepted transaction rows, typed (the rows the loader appends to the fact)."""
-    return transactions.to_fact(read_table(spark, root, "transaction_files"))
+    return transactions.to_fact(read_feed(spark, root, "transaction_files"))
 
 
 def payments(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def blacklist_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_transaction_fields(spark: SparkSession, root: str) -> DataFrame:
     """Each raw transaction row's parsed time and amount, and whether both parse."""
-    return transactions.parse_fields(read_table(spark, root, "transaction_files"))
+    return transactions.parse_fields(read_feed(spark, root, "transaction_files"))
 
 
 def successful_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def successful_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transaction rows that fail validation, all fields as stored, with the reason."""
-    return transactions.quarantine(read_table(spark, root, "transaction_files"))
+    return transactions.quarantine(read_feed(spark, root, "transaction_files"))
 
 
 def load_transactions_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -83,12 +83,12 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def late_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Per transaction file: accepted rows, rows dated before the file's date, largest delay."""
-    return transactions.late_rows(read_table(spark, root, "transaction_files"))
+    return transactions.late_rows(read_feed(spark, root, "transaction_files"))
 
 
 def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transaction ids delivered more than once: rows, files, and distinct contents."""
-    raw = read_table(spark, root, "transaction_files")
+    raw = read_feed(spark, root, "transaction_files")
     fields = ["transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal"]
     # Distinct contents, NULL equal to NULL: a struct of (is_null, value) pairs has no NULL inside.
     version = F.struct(*[F.struct(F.col(c).isNull(), F.coalesce(F.col(c), F.lit(""))) for c in fields])

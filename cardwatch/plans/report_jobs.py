@@ -15,7 +15,7 @@ from cardwatch.operators.blacklist import blacklisted_passports
 from cardwatch.operators.joins import skew_safe_join
 from cardwatch.plans.feed_jobs import blacklist_fact, payments
 from cardwatch.schemas import REPORT_COLUMNS
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_feed, read_table
 
 
 def _dims(spark: SparkSession, root: str):
@@ -189,7 +189,7 @@ def unknown_terminal_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Terminal codes of transactions that no warehouse terminal or snapshot knows."""
     from cardwatch.functions import file_date
 
-    raw = read_table(spark, root, "transaction_files").filter(F.col("terminal").isNotNull())
+    raw = read_feed(spark, root, "transaction_files").filter(F.col("terminal").isNotNull())
     per_terminal = raw.groupBy("terminal").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min(F.struct(file_date("file_name").alias("d"), F.col("file_name").alias("f"))).alias("first"),

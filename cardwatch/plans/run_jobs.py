@@ -14,14 +14,14 @@ from cardwatch.plans.daily import Feeds, Sources, backfill, load_blacklist_batch
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.schemas import ALL_DIMENSIONS, REPORT_COLUMNS
 from cardwatch.session import work_root
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_feed, read_table
 
 DIM_TABLE = {"CLIENTS": "dwh_clients", "ACCOUNTS": "dwh_accounts", "CARDS": "dwh_cards", "TERMINALS": "dwh_terminals"}
 
 
 def feeds_of(spark: SparkSession, root: str) -> Feeds:
     return Feeds(
-        read_table(spark, root, "transaction_files"),
+        read_feed(spark, root, "transaction_files"),
         read_table(spark, root, "blacklist_files"),
         read_table(spark, root, "terminal_files"),
     )
@@ -60,7 +60,7 @@ def daily_backfill(spark: SparkSession, root: str) -> DataFrame:
 def load_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The pending transaction files loaded into an empty fact (twice: the second load adds nothing)."""
     wh = Warehouse(spark, work_root(spark, "load-transactions"))
-    raw = read_table(spark, root, "transaction_files")
+    raw = read_feed(spark, root, "transaction_files")
     load_transaction_batch(wh, raw)
     load_transaction_batch(wh, raw)
     return wh.transaction_fact()

@@ -36,6 +36,14 @@ def new_attempt(seq: int) -> str:
     return f"r{seq:06d}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: T.StructType | None = None, recursive: bool = False
 ) -> DataFrame | None:
@@ -43,6 +51,8 @@ def read_parquet(
 
     ``recursive`` reads every file below ``path`` without partition discovery.
     """
+    if not path_exists(spark, path):
+        return None
     reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
@@ -73,17 +83,23 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._rows: list | None = None
+
+    def _read(self) -> list:
+        """The log's rows. The log holds one row per commit and per committed file, a few
+        thousand rows a year, so it is read once into memory and refreshed after each commit
+        made through this object."""
+        if self._rows is None:
+            df = read_parquet(self.spark, self.path, LOG_SCHEMA, recursive=True)
+            self._rows = [] if df is None else [tuple(r) for r in df.collect()]
+        return self._rows
 
     def entries(self) -> DataFrame:
-        df = read_parquet(self.spark, self.path, LOG_SCHEMA, recursive=True)
-        if df is None:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return df
+        return self.spark.createDataFrame(self._read(), LOG_SCHEMA)
 
     def commits(self) -> list[tuple[int, str]]:
-        """(seq, attempt) of every commit, in order. One row per commit, so this stays small."""
-        rows = self.entries().select("seq", "attempt").distinct().orderBy("seq").collect()
-        return [(r["seq"], r["attempt"]) for r in rows]
+        """(seq, attempt) of every commit, in order."""
+        return sorted({(seq, attempt) for seq, attempt, _, _ in self._read()})
 
     def last(self) -> tuple[int, str | None]:
         commits = self.commits()
@@ -91,13 +107,8 @@ class CommitLog:
 
     def last_with(self, item: str) -> str | None:
         """The attempt of the latest commit that recorded ``item`` (None if none did)."""
-        rows = (
-            self.entries()
-            .filter((F.col("item") == item) & F.col("batch").isNull())
-            .agg(F.max_by("attempt", "seq").alias("a"))
-            .collect()
-        )
-        return rows[0]["a"] if rows else None
+        found = sorted((seq, attempt) for seq, attempt, it, batch in self._read() if it == item and batch is None)
+        return found[-1][1] if found else None
 
     def commit(self, seq: int, attempt: str, batches: DataFrame | None = None, items: Iterable[str] = ()) -> None:
         """Record the attempt as committed, with its (item, batch) rows."""
@@ -114,12 +125,19 @@ class CommitLog:
                 )
             )
         write_attempt(rows.coalesce(1), f"{self.path}/c{seq:06d}-{attempt}")
+        self._rows = None
 
     def latest_batches(self) -> DataFrame:
         """(item, batch, attempt) of the latest commit of each batch."""
-        e = self.entries().filter(F.col("batch").isNotNull())
-        latest = e.groupBy("item", "batch").agg(F.max_by("attempt", "seq").alias("attempt"))
-        return latest
+        latest: dict = {}
+        for seq, attempt, item, batch in self._read():
+            if batch is None:
+                continue
+            known = latest.get((item, batch))
+            if known is None or known[0] < seq:
+                latest[(item, batch)] = (seq, attempt)
+        rows = [(item, batch, attempt) for (item, batch), (_, attempt) in latest.items()]
+        return self.spark.createDataFrame(rows, "item string, batch string, attempt string")
 
 
 class StagingTable:
