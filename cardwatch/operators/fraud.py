@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import full_name, report_time, strip_trailing_blanks
 from cardwatch.operators.joins import hot_keys, hot_keys_of_counts, skew_safe_join
+from cardwatch.session import checkpoint_root
 
 CHAIN_COLUMNS = (
     "last_name",
@@ -98,7 +99,9 @@ class _PaymentProfile:
     keep them out of shuffles), the set of cards that have any payment (for the
     chain rows without payments) and the latest payment time overall (to prune
     card paths that cannot break an expiry rule). The counts are combined on
-    each partition before the shuffle, and Spark reuses the one exchange.
+    each partition before the shuffle. The profile has one row per card, so it
+    is checkpointed (written under the session's checkpoint folder) the first
+    time the hot cards are asked for, and every later use reads that copy.
     """
 
     def __init__(self, tx: DataFrame):
@@ -108,17 +111,27 @@ class _PaymentProfile:
             .agg(F.count(F.lit(1)).alias("n"), F.max("trans_date").alias("last_dt"))
         )
         self._hot: list | None = None
+        self._stored = False
+
+    def _store(self) -> None:
+        if not self._stored:
+            checkpoint_root(self.per_card.sparkSession)
+            self.per_card = self.per_card.checkpoint(eager=True)
+            self._stored = True
 
     @property
     def hot(self) -> list:
         if self._hot is None:
+            self._store()
             self._hot = hot_keys_of_counts(self.per_card, "tx_card", "n")
         return self._hot
 
     def paid_cards(self) -> DataFrame:
+        self._store()
         return self.per_card.select("tx_card")
 
     def latest(self):
+        self._store()
         return self.per_card.select(F.max("last_dt")).scalar()
 
 

@@ -4,10 +4,9 @@ Card and terminal use is skewed: one corporate card can make a large share of
 all transactions. A plain shuffle join sends every row of that card to one
 task. :func:`skew_safe_join` finds the keys holding more than ``1/max_hot``
 of the big side's rows (there can be at most ``max_hot`` of them, so the list
-has a proven size bound), joins the rows of those keys without shuffling them
-(the small side restricted to the hot keys is broadcast once its row count is
-checked, or salted when it is too large), and joins the remaining rows the usual
-way. The result is the same multiset as the plain join.
+has a proven size bound), spreads the rows of those keys over many tasks by
+salting, and joins the remaining rows the usual way. The result is the same
+multiset as the plain join.
 """
 
 from __future__ import annotations
@@ -19,9 +18,7 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_HOT = 256
 # Keys below this many rows are never treated as hot, whatever the share.
 DEFAULT_MIN_HOT_ROWS = 10_000
-# Largest small-side slice (rows) that is broadcast for the hot keys.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-# Salt buckets used for the hot keys when their small-side slice is too large to broadcast.
+# Tasks the rows of each hot key are spread over.
 DEFAULT_SALT_BUCKETS = 64
 
 
@@ -70,7 +67,6 @@ def skew_safe_join(
     how: str = "inner",
     condition: Column | None = None,
     hot: list | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """``big`` joined to ``small`` on ``big_key == small_key`` (and ``condition``, if given).
@@ -78,6 +74,11 @@ def skew_safe_join(
     ``how`` is inner, left, left_semi or left_anti, with ``big`` on the left.
     Columns are referred to by name, so the two sides must not share column
     names other than those the caller resolves in ``condition``.
+
+    Rows of hot keys are spread over ``salt_buckets`` tasks: each big-side row
+    gets a salt from a hash of its own values (so a recomputed task salts it the
+    same way), and the small side's rows for the hot keys, a bounded slice, are
+    copied once per salt.
     """
     if hot is None:
         hot = hot_keys(big, big_key)
@@ -89,15 +90,11 @@ def skew_safe_join(
 
     cold = big.filter(_not_hot(F.col(big_key), hot)).join(small.filter(_not_hot(F.col(small_key), hot)), on, how)
 
+    salt, small_salt = "_salt", "_small_salt"
     hot_big = big.filter(F.col(big_key).isin(hot))
-    hot_small = small.filter(F.col(small_key).isin(hot))
-    if hot_small.count() <= broadcast_rows:
-        hot_part = hot_big.join(F.broadcast(hot_small), on, how)
-    else:
-        salt, small_salt = "_salt", "_small_salt"
-        salted_big = hot_big.withColumn(
-            salt, F.pmod(F.xxhash64(*[F.col(c) for c in hot_big.columns]), F.lit(salt_buckets))
-        )
-        salted_small = hot_small.withColumn(small_salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        hot_part = salted_big.join(salted_small, on & (F.col(salt) == F.col(small_salt)), how).drop(salt, small_salt)
+    salted_big = hot_big.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in hot_big.columns]), F.lit(salt_buckets)))
+    salted_small = small.filter(F.col(small_key).isin(hot)).withColumn(
+        small_salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+    )
+    hot_part = salted_big.join(salted_small, on & (F.col(salt) == F.col(small_salt)), how).drop(salt, small_salt)
     return cold.unionByName(hot_part)
