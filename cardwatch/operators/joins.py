@@ -4,9 +4,9 @@ Card and terminal use is skewed: one corporate card can make a large share of
 all transactions. A plain shuffle join sends every row of that card to one
 task. :func:`skew_safe_join` finds the keys holding more than ``1/max_hot``
 of the big side's rows (there can be at most ``max_hot`` of them, so the list
-has a proven size bound), spreads the rows of those keys over many tasks by
-salting, and joins the remaining rows the usual way. The result is the same
-multiset as the plain join.
+has a proven size bound) and spreads the rows of those keys over many tasks by
+salting, in the same join that handles the other keys: the big side is read
+and shuffled once. The result is the same multiset as the plain join.
 """
 
 from __future__ import annotations
@@ -55,10 +55,6 @@ def hot_keys_of_counts(
     return [r[0] for r in rows]
 
 
-def _not_hot(c: Column, hot: list) -> Column:
-    return F.coalesce(~c.isin(hot), F.lit(True))
-
-
 def skew_safe_join(
     big: DataFrame,
     small: DataFrame,
@@ -75,10 +71,12 @@ def skew_safe_join(
     Columns are referred to by name, so the two sides must not share column
     names other than those the caller resolves in ``condition``.
 
-    Rows of hot keys are spread over ``salt_buckets`` tasks: each big-side row
-    gets a salt from a hash of its own values (so a recomputed task salts it the
-    same way), and the small side's rows for the hot keys, a bounded slice, are
-    copied once per salt.
+    The join key is extended by a salt. A big-side row of a hot key gets a salt
+    in ``[0, salt_buckets)`` from a hash of its own values (so a recomputed task
+    salts it the same way), any other row gets 0. A small-side row of a hot key
+    is copied once per salt (a slice bounded by the number of hot keys), any
+    other row once with salt 0. Each big-side row therefore meets every
+    small-side row of its key exactly once.
     """
     if hot is None:
         hot = hot_keys(big, big_key)
@@ -88,13 +86,12 @@ def skew_safe_join(
     if not hot:
         return big.join(small, on, how)
 
-    cold = big.filter(_not_hot(F.col(big_key), hot)).join(small.filter(_not_hot(F.col(small_key), hot)), on, how)
-
     salt, small_salt = "_salt", "_small_salt"
-    hot_big = big.filter(F.col(big_key).isin(hot))
-    salted_big = hot_big.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in hot_big.columns]), F.lit(salt_buckets)))
-    salted_small = small.filter(F.col(small_key).isin(hot)).withColumn(
-        small_salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    )
-    hot_part = salted_big.join(salted_small, on & (F.col(salt) == F.col(small_salt)), how).drop(salt, small_salt)
-    return cold.unionByName(hot_part)
+    is_hot_big = F.coalesce(F.col(big_key).isin(hot), F.lit(False))
+    is_hot_small = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.withColumn(salt, F.when(is_hot_big, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)))
+    copies = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn(small_salt, F.explode(copies.cast("array<bigint>")))
+    joined = salted_big.join(salted_small, on & (F.col(salt) == F.col(small_salt)), how)
+    return joined.drop(salt, small_salt)
