@@ -102,6 +102,13 @@ QUARANTINE_TRANSACTIONS = (
 FROM parsed WHERE p_date IS NULL OR p_amt IS NULL"""
 )
 
+QUARANTINE_SUMMARY = (
+    _with(_PARSED)
+    + f"""SELECT file_name, {file_dt('file_name')} AS file_dt,
+       CASE WHEN p_date IS NULL THEN 'date' ELSE 'amount' END AS reason, count(*) AS n_rows
+FROM parsed WHERE p_date IS NULL OR p_amt IS NULL GROUP BY ALL"""
+)
+
 LOAD_BLACKLIST = _with(_BLACKLIST) + "SELECT passport_num, entry_dt FROM blacklist"
 
 REPORT_TIME = (
@@ -232,6 +239,14 @@ CARD_PAYMENT_ACTIVITY = (
 FROM payments WHERE card_num IS NOT NULL GROUP BY card_num"""
 )
 
+CARD_VELOCITY = (
+    _with(_FACT)
+    + """SELECT card_num, CAST(trans_date AS DATE) AS pay_day, count(*) AS n_payments,
+       count(DISTINCT terminal) AS n_terminals, CAST(sum(amt) AS DECIMAL(28,2)) AS total_amt,
+       min(trans_date) AS first_dt, max(trans_date) AS last_dt
+FROM payments WHERE card_num IS NOT NULL GROUP BY ALL"""
+)
+
 FRAUD_BY_TERMINAL = (
     _with(_FACT, _BLACKLIST)
     + """, paths AS (

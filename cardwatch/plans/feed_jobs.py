@@ -45,6 +45,20 @@ def quarantine_transactions(spark: SparkSession, root: str) -> DataFrame:
     return transactions.quarantine(read_feed(spark, root, "transaction_files"))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction file and reason, how many rows were quarantined.
+
+    A feed export that breaks (a changed date format, amounts with a decimal
+    point) shows up as one large count on the day the file arrives. The counts
+    are combined on each partition before the shuffle, so the output has one row
+    per file and reason whatever the file sizes.
+    """
+    rejected = transactions.quarantine(read_feed(spark, root, "transaction_files"))
+    return rejected.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n_rows")).select(
+        "file_name", file_date("file_name").alias("file_dt"), "reason", "n_rows"
+    )
+
+
 def load_transactions_rows(spark: SparkSession, root: str) -> DataFrame:
     """The typed fact rows of the pending transaction files (without writing them)."""
     return transaction_fact(spark, root)

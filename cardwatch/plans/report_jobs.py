@@ -176,6 +176,26 @@ def card_payment_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def card_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per card and calendar day of payment: successful payments, distinct terminals, amount, time span.
+
+    A card used at many terminals within one day is a classic sign of a cloned
+    card; sort or filter on ``n_terminals`` to review them. Payments without a
+    card number are left out, and a NULL terminal is not counted as a terminal.
+    The distinct count is planned as a pre-aggregation on (card, day, terminal),
+    so the rows of a card used all day long are spread by terminal before they
+    are counted.
+    """
+    tx = payments(spark, root).filter(F.col("card_num").isNotNull()).withColumn("pay_day", F.to_date("trans_date"))
+    return tx.groupBy("card_num", "pay_day").agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.count_distinct("terminal").alias("n_terminals"),
+        F.sum("amt").cast("decimal(28,2)").alias("total_amt"),
+        F.min("trans_date").alias("first_dt"),
+        F.max("trans_date").alias("last_dt"),
+    )
+
+
 def orphan_card_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Accepted transactions whose card is NULL or matches no warehouse card (trailing blanks removed)."""
     from cardwatch.plans.feed_jobs import transaction_fact

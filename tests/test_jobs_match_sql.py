@@ -15,6 +15,7 @@ CASES = {
     "successful_payments": (fj.successful_payments, sql.SUCCESSFUL_PAYMENTS),
     "load_transactions_rows": (fj.load_transactions_rows, sql.LOAD_TRANSACTIONS),
     "quarantine_transactions": (fj.quarantine_transactions, sql.QUARANTINE_TRANSACTIONS),
+    "quarantine_summary": (fj.quarantine_summary, sql.QUARANTINE_SUMMARY),
     "load_blacklist_rows": (fj.load_blacklist_rows, sql.LOAD_BLACKLIST),
     "report_time": (fj.report_time_of_payments, sql.REPORT_TIME),
     "full_name_format": (fj.full_name_format, sql.FULL_NAME_FORMAT),
@@ -37,6 +38,7 @@ CASES = {
     "daily_payment_summary": (rj.daily_payment_summary, sql.DAILY_PAYMENT_SUMMARY),
     "terminal_city_activity": (rj.terminal_city_activity, sql.TERMINAL_CITY_ACTIVITY),
     "card_payment_activity": (rj.card_payment_activity, sql.CARD_PAYMENT_ACTIVITY),
+    "card_velocity": (rj.card_velocity, sql.CARD_VELOCITY),
     "fraud_by_terminal": (rj.fraud_by_terminal, sql.FRAUD_BY_TERMINAL),
     "orphan_card_transactions": (rj.orphan_card_transactions, sql.ORPHAN_CARD_TRANSACTIONS),
     "unknown_terminal_transactions": (rj.unknown_terminal_transactions, sql.UNKNOWN_TERMINAL_TRANSACTIONS),
