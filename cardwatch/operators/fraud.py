@@ -135,6 +135,11 @@ class _PaymentProfile:
         return self.per_card.select(F.max("last_dt")).scalar()
 
 
+def payment_profile(payments: DataFrame) -> _PaymentProfile:
+    """The per-card profile of ``payments``, for several rule runs over the same payments to share."""
+    return _PaymentProfile(_payments(payments))
+
+
 _NULL_PAYMENT = {
     "tx_card": "string",
     "trans_id": "string",
@@ -204,17 +209,24 @@ def blacklisted_passport_rows(
 
 
 def fraud_events(
-    clients: DataFrame, accounts: DataFrame, cards: DataFrame, payments: DataFrame, blacklist: DataFrame
+    clients: DataFrame,
+    accounts: DataFrame,
+    cards: DataFrame,
+    payments: DataFrame,
+    blacklist: DataFrame,
+    profile: _PaymentProfile | None = None,
 ) -> DataFrame:
     """Both rules in one pass over the payments, with the columns that identify each event.
 
     Columns: the twelve chain columns, ``client_id``, ``event_type``. Type-1 rows
     are distinct over the chain columns (``client_id`` is the smallest of the
-    clients sharing such a row); type-2 rows keep every repeat.
+    clients sharing such a row); type-2 rows keep every repeat. ``profile``, from
+    :func:`payment_profile` over the same payments, is computed when not given.
     """
     paths = dimension_paths(clients, accounts, cards, blacklist)
     tx = _payments(payments)
-    profile = _PaymentProfile(tx)
+    if profile is None:
+        profile = _PaymentProfile(tx)
     risky = _risky(paths, profile)
     paid = _paid(risky, tx, profile, _passport_rule() | _account_rule())
 
@@ -247,10 +259,16 @@ def to_report(events: DataFrame, keep_keys: bool = False) -> DataFrame:
 
 
 def fraud_report(
-    clients: DataFrame, accounts: DataFrame, cards: DataFrame, payments: DataFrame, blacklist: DataFrame, keep_keys: bool = False
+    clients: DataFrame,
+    accounts: DataFrame,
+    cards: DataFrame,
+    payments: DataFrame,
+    blacklist: DataFrame,
+    keep_keys: bool = False,
+    profile: _PaymentProfile | None = None,
 ) -> DataFrame:
     """Type-1 and type-2 report rows; identical rows all stay."""
-    return to_report(fraud_events(clients, accounts, cards, payments, blacklist), keep_keys)
+    return to_report(fraud_events(clients, accounts, cards, payments, blacklist, profile), keep_keys)
 
 
 def flagged_payments(
@@ -294,5 +312,6 @@ __all__ = [
     "fraud_report",
     "hot_keys",
     "payment_flags",
+    "payment_profile",
     "to_report",
 ]

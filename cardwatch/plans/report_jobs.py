@@ -105,13 +105,17 @@ def fraud_by_terminal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hidden_fraud_events(spark: SparkSession, root: str, synced: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Report rows produced over the dimensions before the sync but not after it (multiset difference)."""
+    """Report rows produced over the dimensions before the sync but not after it (multiset difference).
+
+    Both reports run over the same payments, so they share one per-card payment profile.
+    """
     from cardwatch.plans.dimension_jobs import sync_accounts, sync_cards, sync_clients
 
     tx, listed = payments(spark, root), _blacklist(spark, root)
-    before = fraud.fraud_report(*_dims(spark, root), tx, listed)
+    profile = fraud.payment_profile(tx)
+    before = fraud.fraud_report(*_dims(spark, root), tx, listed, profile=profile)
     after_dims = synced or (sync_clients(spark, root), sync_accounts(spark, root), sync_cards(spark, root))
-    after = fraud.fraud_report(*after_dims, tx, listed)
+    after = fraud.fraud_report(*after_dims, tx, listed, profile=profile)
     return multiset_difference(before, after, list(REPORT_COLUMNS))
 
 
