@@ -46,20 +46,11 @@ class Inputs:
         raise AttributeError(name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer splits than there are cores.
+def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a feed table (rows of daily files) for parsing.
 
-    A feed delivered as one unsplittable file would otherwise be parsed by a
-    single task. Filters on stored columns are still pushed below the
-    redistribution into the scan, so only the rows that pass are moved. A large
-    input already has more splits than cores and is left as it is.
+    The scan is not redistributed: a feed at scale arrives as many files and
+    row groups, which already give one task per split, and filters on the
+    stored text columns go straight into the Parquet scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a feed table (rows of daily files) for parsing; see :func:`spread`."""
-    return spread(read_table(spark, root, name))
+    return read_table(spark, root, name)
