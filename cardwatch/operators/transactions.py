@@ -36,19 +36,36 @@ def rejection_reason() -> Column:
     )
 
 
+# Feed columns copied to the fact as stored.
+_KEPT = ("transaction_id", "card_num", "oper_type", "oper_result", "terminal", "file_name")
+
+
 def to_fact(raw: DataFrame) -> DataFrame:
-    """The valid rows as fact rows; other columns copied as stored, NULL kept, nothing trimmed."""
-    typed = raw.select(
+    """The valid rows as fact rows; other columns copied as stored, NULL kept, nothing trimmed.
+
+    Each row is parsed once. Written as a projection followed by a filter on the
+    parsed columns, Catalyst would push the filter below the projection and
+    evaluate the regular expressions and casts twice per row (once to test,
+    once to produce). The two parsed values are therefore built as a struct and
+    unpacked by ``inline``, a generator the filter cannot be pushed through; the
+    stored columns pass beside it, so unused ones are still pruned from the
+    scan. Filters on the stored columns belong before this step (see
+    :func:`successful_payments`), where they still reach the Parquet scan and
+    spare the parse.
+    """
+    parsed = F.struct(parse_timestamp("transaction_date").alias("trans_date"), parse_amount("amount").alias("amt"))
+    typed = raw.select(*_KEPT, F.inline(F.array(parsed)))
+    valid = typed.filter(F.col("trans_date").isNotNull() & F.col("amt").isNotNull())
+    return valid.select(
         F.col("transaction_id").alias("trans_id"),
-        parse_timestamp("transaction_date").alias("trans_date"),
-        parse_amount("amount").alias("amt"),
+        "trans_date",
+        "amt",
         "card_num",
         "oper_type",
         "oper_result",
         "terminal",
         "file_name",
     )
-    return typed.filter(F.col("trans_date").isNotNull() & F.col("amt").isNotNull())
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
@@ -57,7 +74,11 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def successful_payments(fact: DataFrame) -> DataFrame:
-    """Fact rows that are payments that succeeded; the text must match exactly."""
+    """Rows that are payments that succeeded; the text must match exactly.
+
+    Works on fact rows and on raw feed rows alike (both carry ``oper_type`` and
+    ``oper_result`` as stored), so it can run before :func:`to_fact`.
+    """
     return fact.filter((F.col("oper_type") == PAYMENT) & (F.col("oper_result") == SUCCESS))
 
 

@@ -21,8 +21,8 @@ def transaction_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payments(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted successful payments."""
-    return transactions.successful_payments(transaction_fact(spark, root))
+    """Accepted successful payments (selected on the stored text first, then parsed)."""
+    return transactions.to_fact(transactions.successful_payments(read_feed(spark, root, "transaction_files")))
 
 
 def blacklist_fact(spark: SparkSession, root: str) -> DataFrame:
