@@ -1,0 +1,37 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardwatch.session import checkpoint_root
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``edges`` (columns ``a``, ``b``): the root is the smallest node that it reaches.
+
+    Alternates two steps until nothing changes: each node's larger neighbours are linked
+    to its smallest neighbour, then its smaller ones are. Both keep components as they
+    are and turn each into a star around its root. The number of edges never grows, and
+    each round ends in a reliable checkpoint, so a lost executor costs one round.
+    """
+    checkpoint_root(edges.sparkSession)
+    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while state != (state := _state(now)):
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        # A node's smallest neighbour may have become itself; such loops say nothing.
+        larger = larger.where("a <> b")
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        now = smaller.unionByName(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+    roots = now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges, in practice."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

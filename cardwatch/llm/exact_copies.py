@@ -158,7 +158,11 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`find_exact_copies` doesn't keep."""
+    """``docs``, with all its columns, without the rows that :func:`find_exact_copies` doesn't keep."""
     found = find_exact_copies(docs, id_col, text_col)
-    dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    # An id alone doesn't name a row when ids repeat or are missing, so the text's digest goes with it.
+    dropped = found.where(~F.col("kept")).select("doc_id", "text_sha256").distinct()
+    same = docs[id_col].cast("long").eqNullSafe(dropped["doc_id"]) & (
+        F.sha2(normalised(docs[text_col]), 256) == dropped["text_sha256"]
+    )
+    return docs.join(dropped, same, "left_anti")

@@ -9,15 +9,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.llm import exact_copies, example_packing, multiset_hash, page_text, secret_scan, token_matrix
+from cardwatch.llm import (
+    exact_copies,
+    example_packing,
+    multiset_hash,
+    near_copies,
+    page_text,
+    quality_network,
+    repeated_passages,
+    secret_scan,
+    source_mixing,
+    token_matrix,
+)
 from cardwatch.sources.tables import read_table
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a network trained on labelled documents that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    return quality_network.score_documents(docs, quality_network.learn(spark, docs, read_table(spark, folder, "labels")))
+
+
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_copies.find_exact_copies(read_table(spark, folder, "documents"))
 
 
+def repeated_passages_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return repeated_passages.cut_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in an order that keeps all sources at their target weights."""
+    return source_mixing.mix_sources(spark, read_table(spark, folder, "documents"))
+
+
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how near they are to an edited text's and to the next document's."""
     return multiset_hash.compare_with_edited(spark, read_table(spark, folder, "documents"))
@@ -41,3 +68,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in sequences of at most 2048."""
     return example_packing.pack_documents(spark, read_table(spark, folder, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of nearly equal documents, and the one of each group that stays."""
+    return near_copies.find_near_copies(read_table(spark, folder, "documents"))

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,6 +181,19 @@ def score_documents(docs: DataFrame, network: Network, threshold: float = 0.3) -
     return scored.select("doc_id", F.expr("crc32(string(doc_id)) % 5 = 0").alias("held_out"), "score", "predicted")
 
 
+def keep_good(docs: DataFrame, network: Network, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``threshold`` or more."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = ((None, text or "") for text in batch.column(at).to_pylist())
+            good = [score >= threshold for group in _grouped(texts) for score in network.score([t for _, t in group])]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _grouped(rows: Rows) -> Iterator[list[tuple[int, bytes]]]:
     group, size = [], 0
     for doc_id, text in rows:
