@@ -41,14 +41,22 @@ IDENTIFIERS = (
     "port private production public query region release request response return secret server service session "
     "signature string system table test token true type update url user username value variable version warning"
 ).encode()
+_PRIMED = zstandard.ZstdCompressor(
+    level=19,
+    dict_data=zstandard.ZstdCompressionDict(IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+    write_content_size=False,
+)
+
+
+def novelty(candidate: str, before: str = "", after: str = "") -> float:
+    """Compressed bytes that the candidate adds to its surroundings, for each of its own, when common identifiers are known."""
+    with_it = len(_PRIMED.compress(_block(before, candidate, after)))
+    return (with_it - len(_PRIMED.compress(_block(before, "", after)))) / len(candidate)
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes that the candidate adds per byte, to a compressor that knows its surroundings and common identifiers."""
-    known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
-    data = candidate.encode()
-    return (len(compressor.compress(data)) - len(compressor.compress(b""))) / len(data)
+def _block(before: str, candidate: str, after: str) -> bytes:
+    # zstandard stores small blocks as they are, so identifiers also fill the block up.
+    return IDENTIFIERS[:AROUND] + f"{before} {candidate} {after}".encode()
 
 
 def hinted(text: str) -> bool:
@@ -81,8 +89,7 @@ def novel_spans(text: str, known: list[tuple[int, int, int]], min_novelty: float
     for start, end in sorted(found):
         if any(start < e and s < end for s, _, e in known):
             continue
-        around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-        if novelty(text[start:end], around) >= min_novelty:
+        if novelty(text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND]) >= min_novelty:
             out.append((start, 3, end))
     return out
 
@@ -92,7 +99,7 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
 
 
 def find_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_novelty: float = 0.7
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_novelty: float = 0.8
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_novel``.
 
