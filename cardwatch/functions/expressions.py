@@ -14,15 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A transaction time as the feed writes it: 'yyyy-MM-dd HH:mm:ss', nothing more.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # An amount as the feed writes it: digits with an optional decimal comma and one
 # or two decimals ('1046,40', '478').
-AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?\z"
 
 # The business date in a feed file name: the eight digits DDMMYYYY right before
 # the extension, as in transactions_01032026.txt or terminals_01032026.xlsx.
-FILE_DATE_PATTERN = r"_([0-9]{8})\.[^.]*$"
+FILE_DATE_PATTERN = r"_([0-9]{8})\.[^.]*\z"
 FILE_DATE_FORMAT = "ddMMyyyy"
 
 # The fraud report for a day is produced by the run scheduled at 00:13 on the
@@ -51,11 +51,14 @@ def parse_amount(c: str | Column) -> Column:
 def file_date(name: str | Column) -> Column:
     """Midnight of the DDMMYYYY date in a feed file name.
 
-    A name without a valid date makes the query fail (ANSI parsing), so a
+    A name without a valid date makes the query fail in any session, so a
     misnamed file can never load under a wrong business date.
     """
-    digits = F.regexp_extract(_col(name), FILE_DATE_PATTERN, 1)
-    return F.to_date(digits, FILE_DATE_FORMAT).cast("timestamp_ntz")
+    name = _col(name)
+    digits = F.regexp_extract(name, FILE_DATE_PATTERN, 1)
+    date = F.try_to_timestamp(digits, F.lit(FILE_DATE_FORMAT)).cast("date").cast("timestamp_ntz")
+    misnamed = F.raise_error(F.concat(F.lit("no valid date in the file name "), name)).cast("timestamp_ntz")
+    return F.when(name.isNotNull(), F.coalesce(date, misnamed))
 
 
 def change_dt(update_col: str = "update_dt", create_col: str = "create_dt") -> Column:

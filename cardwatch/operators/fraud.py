@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import full_name, report_time, strip_trailing_blanks
-from cardwatch.operators.joins import hot_keys, hot_keys_of_counts, skew_safe_join
+from cardwatch.operators.joins import heavy_keys, skew_safe_join
 from cardwatch.session import checkpoint_root
 
 CHAIN_COLUMNS = (
@@ -95,13 +95,13 @@ def _payments(payments: DataFrame) -> DataFrame:
 class _PaymentProfile:
     """One aggregation of the payments per card, reused for three purposes.
 
-    From the per-card row count and latest payment time come the hot cards (to
-    keep them out of shuffles), the set of cards that have any payment (for the
+    From the per-card row count and latest payment time come the heavy cards (to
+    spread them over tasks), the set of cards that have any payment (for the
     chain rows without payments) and the latest payment time overall (to prune
     card paths that cannot break an expiry rule). The counts are combined on
     each partition before the shuffle. The profile has one row per card, so it
     is checkpointed (written under the session's checkpoint folder) the first
-    time the hot cards are asked for, and every later use reads that copy.
+    time it is asked for, and every later use reads that copy.
     """
 
     def __init__(self, tx: DataFrame):
@@ -110,7 +110,6 @@ class _PaymentProfile:
             .groupBy("tx_card")
             .agg(F.count(F.lit(1)).alias("n"), F.max("trans_date").alias("last_dt"))
         )
-        self._hot: list | None = None
         self._stored = False
 
     def _store(self) -> None:
@@ -119,12 +118,9 @@ class _PaymentProfile:
             self.per_card = self.per_card.checkpoint(eager=True)
             self._stored = True
 
-    @property
-    def hot(self) -> list:
-        if self._hot is None:
-            self._store()
-            self._hot = hot_keys_of_counts(self.per_card, "tx_card", "n")
-        return self._hot
+    def heavy(self) -> DataFrame:
+        self._store()
+        return heavy_keys(self.per_card, "tx_card", "n")
 
     def paid_cards(self) -> DataFrame:
         self._store()
@@ -163,7 +159,7 @@ def _paid(
 ) -> DataFrame:
     """Payments joined to the card paths that lead to them (and that pass ``condition``)."""
     with_card = paths.filter(F.col("card_key").isNotNull())
-    return skew_safe_join(tx, with_card, "tx_card", "card_key", how, condition, hot=profile.hot)
+    return skew_safe_join(tx, with_card, "tx_card", "card_key", how, condition, heavy=profile.heavy())
 
 
 def chain(clients: DataFrame, accounts: DataFrame, cards: DataFrame, payments: DataFrame) -> DataFrame:
@@ -198,6 +194,17 @@ def expired_passport_rows(clients: DataFrame, accounts: DataFrame, cards: DataFr
     return _paid(risky, tx, profile, F.col("passport_valid_to") < F.col("trans_date")).select(*CHAIN_COLUMNS)
 
 
+def expired_account_rows(clients: DataFrame, accounts: DataFrame, cards: DataFrame, payments: DataFrame) -> DataFrame:
+    """Type-2 events: chain rows whose payment came after the account's validity date, repeats kept."""
+    paths = dimension_paths(clients, accounts, cards)
+    tx = _payments(payments)
+    profile = _PaymentProfile(tx)
+    risky = paths.filter(F.col("valid_to") < profile.latest())
+    return _paid(risky, tx, profile, _account_rule()).select(
+        *CHAIN_COLUMNS, "client_id", F.lit(TYPE_ACCOUNT).alias("event_type")
+    )
+
+
 def blacklisted_passport_rows(
     clients: DataFrame, accounts: DataFrame, cards: DataFrame, payments: DataFrame, blacklist: DataFrame
 ) -> DataFrame:
@@ -283,35 +290,16 @@ def flagged_payments(
     return flagged.withColumnRenamed("tx_card", "card_num")
 
 
-def payment_flags(paths: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per rule broken, per path and per payment row: the event type beside the payment.
-
-    ``paths`` must carry ``blacklisted`` and a non-NULL ``card_key``. Used by the
-    streaming flagger, where the payments arrive in micro-batches.
-    """
-    tx = _payments(payments)
-    joined = tx.join(paths, tx["tx_card"] == paths["card_key"], "inner")
-    types = F.filter(
-        F.array(
-            F.when(_passport_rule(), F.lit(TYPE_PASSPORT)),
-            F.when(_account_rule(), F.lit(TYPE_ACCOUNT)),
-        ),
-        lambda t: t.isNotNull(),
-    )
-    return joined.withColumn("event_type", F.explode(types))
-
-
 __all__ = [
     "CHAIN_COLUMNS",
     "blacklisted_passport_rows",
     "chain",
     "dimension_paths",
+    "expired_account_rows",
     "expired_passport_rows",
     "flagged_payments",
     "fraud_events",
     "fraud_report",
-    "hot_keys",
-    "payment_flags",
     "payment_profile",
     "to_report",
 ]

@@ -1,12 +1,11 @@
-"""Joins of the transaction fact with a dimension-sized side, safe against hot keys.
+"""Joins of the transaction fact with a dimension-sized side, safe against heavy keys.
 
 Card and terminal use is skewed: one corporate card can make a large share of
 all transactions. A plain shuffle join sends every row of that card to one
-task. :func:`skew_safe_join` finds the keys holding more than ``1/max_hot``
-of the big side's rows (there can be at most ``max_hot`` of them, so the list
-has a proven size bound) and spreads the rows of those keys over many tasks by
-salting, in the same join that handles the other keys: the big side is read
-and shuffled once. The result is the same multiset as the plain join.
+task. :func:`skew_safe_join` spreads the rows of each heavy key over as many
+tasks as their number needs, by salting, in the same join that handles the
+other keys: the big side is read and shuffled once. The result is the same
+multiset as the plain join.
 """
 
 from __future__ import annotations
@@ -14,45 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than 1/DEFAULT_MAX_HOT of the rows.
-DEFAULT_MAX_HOT = 256
-# Keys below this many rows are never treated as hot, whatever the share.
-DEFAULT_MIN_HOT_ROWS = 10_000
-# Tasks the rows of each hot key are spread over.
-DEFAULT_SALT_BUCKETS = 64
+# Rows of one key that a task of the join can take.
+ROWS_PER_TASK = 2_000_000
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    max_hot: int = DEFAULT_MAX_HOT,
-    min_rows: int = DEFAULT_MIN_HOT_ROWS,
-) -> list:
-    """Keys of ``df`` holding more than ``1/max_hot`` of its rows (and at least ``min_rows``).
+def heavy_keys(counts: DataFrame, key: str, count_col: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Keys with more rows than one task takes, and the tasks that they need: ``heavy_key, salts``.
 
-    The counts are pre-aggregated on each partition before the shuffle. At most
-    ``max_hot`` keys can pass, which bounds what reaches the driver.
+    ``counts`` has one row per key. There can't be more heavy keys than the total
+    number of rows divided by ``rows_per_task``, so the result is small beside the
+    rows themselves, and small enough to be broadcast.
     """
-    return hot_keys_of_counts(df.groupBy(key).count(), key, "count", max_hot, min_rows)
-
-
-def hot_keys_of_counts(
-    counts: DataFrame,
-    key: str,
-    count_col: str,
-    max_hot: int = DEFAULT_MAX_HOT,
-    min_rows: int = DEFAULT_MIN_HOT_ROWS,
-) -> list:
-    """:func:`hot_keys` from per-key row counts already computed (one row per key).
-
-    The total is a scalar subquery over the same counts, so the exchange that
-    produces them is computed once.
-    """
-    counts = counts.filter(F.col(key).isNotNull())
-    total = counts.select(F.sum(count_col)).scalar()
-    threshold = F.greatest(total / F.lit(max_hot), F.lit(min_rows))
-    rows = counts.filter(F.col(count_col) > threshold).select(key).collect()
-    return [r[0] for r in rows]
+    heavy = counts.filter(F.col(key).isNotNull() & (F.col(count_col) > rows_per_task))
+    return heavy.select(F.col(key).alias("heavy_key"), F.ceil(F.col(count_col) / rows_per_task).alias("salts"))
 
 
 def skew_safe_join(
@@ -62,36 +35,32 @@ def skew_safe_join(
     small_key: str,
     how: str = "inner",
     condition: Column | None = None,
-    hot: list | None = None,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """``big`` joined to ``small`` on ``big_key == small_key`` (and ``condition``, if given).
 
     ``how`` is inner, left, left_semi or left_anti, with ``big`` on the left.
     Columns are referred to by name, so the two sides must not share column
-    names other than those the caller resolves in ``condition``.
+    names other than those the caller resolves in ``condition``. ``heavy``, from
+    :func:`heavy_keys`, is computed when not given.
 
-    The join key is extended by a salt. A big-side row of a hot key gets a salt
-    in ``[0, salt_buckets)`` from a hash of its own values (so a recomputed task
-    salts it the same way), any other row gets 0. A small-side row of a hot key
-    is copied once per salt (a slice bounded by the number of hot keys), any
-    other row once with salt 0. Each big-side row therefore meets every
-    small-side row of its key exactly once.
+    The join key is extended by a salt. A big-side row of a heavy key gets one of
+    the key's salts from a hash of its own values (so a recomputed task salts it the
+    same way), any other row gets 0. A small-side row is copied once per salt of its
+    key. Each big-side row therefore meets every small-side row of its key exactly once.
     """
-    if hot is None:
-        hot = hot_keys(big, big_key)
-    on = F.col(big_key) == F.col(small_key)
+    if heavy is None:
+        heavy = heavy_keys(big.groupBy(big_key).count(), big_key, "count")
+    heavy = F.broadcast(heavy)
+    salts = F.coalesce("salts", F.lit(1))
+    row_hash = F.xxhash64(*big.columns)
+    salted_big = big.join(heavy, F.col(big_key) == F.col("heavy_key"), "left").select(
+        *big.columns, F.when(F.col("salts") > 1, F.pmod(row_hash, "salts")).otherwise(F.lit(0)).alias("_salt")
+    )
+    salted_small = small.join(heavy, F.col(small_key) == F.col("heavy_key"), "left").select(
+        *small.columns, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)).alias("_small_salt")
+    )
+    on = (F.col(big_key) == F.col(small_key)) & (F.col("_salt") == F.col("_small_salt"))
     if condition is not None:
         on = on & condition
-    if not hot:
-        return big.join(small, on, how)
-
-    salt, small_salt = "_salt", "_small_salt"
-    is_hot_big = F.coalesce(F.col(big_key).isin(hot), F.lit(False))
-    is_hot_small = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted_big = big.withColumn(salt, F.when(is_hot_big, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)))
-    copies = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn(small_salt, F.explode(copies.cast("array<bigint>")))
-    joined = salted_big.join(salted_small, on & (F.col(salt) == F.col(small_salt)), how)
-    return joined.drop(salt, small_salt)
+    return salted_big.join(salted_small, on, how).drop("_salt", "_small_salt")

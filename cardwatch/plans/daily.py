@@ -12,7 +12,9 @@ pending commits no fact or mart row and leaves dimensions and marks as they were
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from cardwatch.functions import file_date
 from cardwatch.operators import fraud, incremental, scd, snapshots, transactions
 from cardwatch.operators.blacklist import blacklisted_passports
-from cardwatch.plans.warehouse import Attempt, Warehouse
-from cardwatch.schemas import SOURCE_DIMENSIONS, TERMINALS
+from cardwatch.plans.warehouse import FEED_ITEMS, Attempt, Warehouse
+from cardwatch.schemas import SOURCE_DIMENSIONS, TERMINALS, DimensionSpec
 from cardwatch.sinks.mart import only_new_events
 
 StepHook = Callable[[str], None]
@@ -37,26 +39,35 @@ class Feeds:
     blacklist: DataFrame  # entry_dt, passport_num
     terminals: DataFrame  # terminal_id, terminal_type, terminal_city, terminal_address
 
-    def on_day(self, day) -> Feeds:
-        """Only the files whose business date is ``day``."""
-
-        def pick(df: DataFrame) -> DataFrame:
-            return df.filter(file_date("file_name").cast("date") == F.lit(day))
-
-        return Feeds(pick(self.transactions), pick(self.blacklist), pick(self.terminals))
+    files: dict[str, dict] | None = None  # feed -> file name -> business date, once known
+
+    def listed(self) -> dict[str, dict]:
+        """The files of each feed with their dates. A file is a day's delivery, so the list is short; it's read once."""
+        if self.files is None:
+            names = [
+                df.select(F.lit(feed).alias("feed"), "file_name").distinct()
+                for feed, df in (("transactions", self.transactions), ("blacklist", self.blacklist), ("terminals", self.terminals))
+            ]
+            rows = reduce(DataFrame.unionByName, names).select("feed", "file_name", file_date("file_name").cast("date").alias("day"))
+            self.files = {feed: {} for feed in FEED_ITEMS}
+            for r in rows.collect():
+                self.files[r.feed][r.file_name] = r.day
+        return self.files
+
+    def only(self, keep: Callable[[str, str, object], bool]) -> Feeds:
+        """The files for which ``keep(feed, name, day)`` holds, selected by name so that the scan is pruned."""
+        files = {f: {n: d for n, d in names.items() if keep(f, n, d)} for f, names in self.listed().items()}
+
+        def pick(feed: str, df: DataFrame) -> DataFrame:
+            return df if len(files[feed]) == len(self.listed()[feed]) else df.filter(F.col("file_name").isin(list(files[feed])))
+
+        return Feeds(
+            pick("transactions", self.transactions), pick("blacklist", self.blacklist), pick("terminals", self.terminals), files
+        )
 
     def business_days(self) -> list:
-        """The distinct file dates over the three feeds (one value per day, so a short list)."""
-        days = (
-            self.transactions.select("file_name")
-            .unionByName(self.blacklist.select("file_name"))
-            .unionByName(self.terminals.select("file_name"))
-            .select(file_date("file_name").cast("date").alias("d"))
-            .distinct()
-            .orderBy("d")
-            .collect()
-        )
-        return [r["d"] for r in days]
+        """The distinct file dates over the three feeds, in order."""
+        return sorted({day for names in self.listed().values() for day in names.values()})
 
 
 @dataclass
@@ -71,33 +82,40 @@ class Sources:
         return {"CLIENTS": self.clients, "ACCOUNTS": self.accounts, "CARDS": self.cards}[table_name]
 
 
-def _pending(rows: DataFrame, consumed: DataFrame) -> DataFrame:
-    return rows.join(consumed, "file_name", "left_anti")
+def _pending(rows: DataFrame, consumed: set[str]) -> tuple[DataFrame, list[str]]:
+    """The rows of files not consumed yet, and those files' names."""
+    names = [r.file_name for r in rows.select("file_name").distinct().collect() if r.file_name not in consumed]
+    return rows.filter(F.col("file_name").isin(names)), names
 
 
-def _batches(item: str, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(item).alias("item"), F.col("file_name").alias("batch")).distinct()
+def _at_once(*steps: Callable[[], object]) -> list:
+    """Run independent Spark jobs side by side: most are too small to fill a cluster one by one."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
 
 
 def _with_file_dt(df: DataFrame) -> DataFrame:
     return df.withColumn("file_dt", file_date("file_name").cast("date"))
 
 
-def load_facts(wh: Warehouse, at: Attempt, feeds: Feeds) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write the pending transaction and blacklist files under the attempt.
+def load_facts(wh: Warehouse, at: Attempt, feeds: Feeds) -> None:
+    """Write the feeds' transaction and blacklist files under the attempt.
 
     Valid transaction rows go to the fact, invalid ones to the quarantine with
     their reason; blacklist rows dated at their file's date go to the blacklist
-    fact. Returns the pending files per feed as (item, batch) rows.
+    fact.
     """
-    tx = _pending(feeds.transactions, wh.consumed("transactions"))
-    wh.transactions.write(_with_file_dt(transactions.to_fact(tx)), at.attempt)
-    wh.tx_quarantine.write(_with_file_dt(transactions.quarantine(tx)), at.attempt)
+    tx = feeds.transactions
+    _at_once(
+        lambda: wh.transactions.write(_with_file_dt(transactions.to_fact(tx)), at.attempt),
+        lambda: wh.tx_quarantine.write(_with_file_dt(transactions.quarantine(tx)), at.attempt),
+        lambda: wh.blacklist.write(_day_dated(feeds.blacklist), at.attempt),
+    )
+
 
-    bl = _pending(feeds.blacklist, wh.consumed("blacklist"))
-    day_rows = bl.filter(F.col("entry_dt") == file_date("file_name")).select("passport_num", "entry_dt", "file_name")
-    wh.blacklist.write(_with_file_dt(day_rows), at.attempt)
-    return _batches("transactions", tx), _batches("blacklist", bl), _pending(feeds.terminals, wh.consumed("terminals"))
+def _day_dated(rows: DataFrame) -> DataFrame:
+    dated = rows.filter(F.col("entry_dt") == file_date("file_name"))
+    return _with_file_dt(dated.select("passport_num", "entry_dt", "file_name"))
 
 
 def load_transaction_batch(wh: Warehouse, raw: DataFrame) -> None:
@@ -105,20 +123,19 @@ def load_transaction_batch(wh: Warehouse, raw: DataFrame) -> None:
 
     Files already committed are skipped, so loading the same files again adds nothing.
     """
-    pending = _pending(raw, wh.consumed("transactions"))
+    pending, names = _pending(raw, wh.consumed("transactions"))
     at = wh.begin()
     wh.transactions.write(_with_file_dt(transactions.to_fact(pending)), at.attempt)
     wh.tx_quarantine.write(_with_file_dt(transactions.quarantine(pending)), at.attempt)
-    wh.commit(at, _batches("transactions", pending), items=())
+    wh.commit(at, [("transactions", n) for n in names], items=())
 
 
 def load_blacklist_batch(wh: Warehouse, raw: DataFrame) -> None:
     """Load raw blacklist rows on their own: rows dated at their file's date to the fact, commit."""
-    pending = _pending(raw, wh.consumed("blacklist"))
+    pending, names = _pending(raw, wh.consumed("blacklist"))
     at = wh.begin()
-    day_rows = pending.filter(F.col("entry_dt") == file_date("file_name")).select("passport_num", "entry_dt", "file_name")
-    wh.blacklist.write(_with_file_dt(day_rows), at.attempt)
-    wh.commit(at, _batches("blacklist", pending), items=())
+    wh.blacklist.write(_day_dated(pending), at.attempt)
+    wh.commit(at, [("blacklist", n) for n in names], items=())
 
 
 def sync_dimensions(wh: Warehouse, at: Attempt, sources: Sources, pending_terminals: DataFrame) -> dict:
@@ -128,33 +145,36 @@ def sync_dimensions(wh: Warehouse, at: Attempt, sources: Sources, pending_termin
     """
     prev = wh.latest()
     marks = wh.marks(prev)
-    new_marks = {}
-    for spec in SOURCE_DIMENSIONS:
+
+    def from_source(spec: DimensionSpec):
         _, mark = incremental.read_mark(marks, spec)
         result = scd.sync_dimension(wh.dimension(spec.table_name, prev), sources.of(spec.table_name), mark, spec)
-        wh.write_dimension(at, spec.table_name, result.dimension)
-        wh.write_rejected(at, spec.table_name, result.rejected)
-        new_marks[spec.table_name] = result.new_mark.first()["new_mark"]
-
-    _, mark = incremental.read_mark(marks, TERMINALS)
-    newest = snapshots.newest_file_date(pending_terminals).first()["file_dt"]
-    snap = None
-    if newest is not None and (mark is None or newest >= mark):
-        snap = snapshots.stamp_snapshot(snapshots.latest_snapshot(pending_terminals))
-    result = scd.sync_snapshot_dimension(wh.dimension(TERMINALS.table_name, prev), snap, TERMINALS)
-    wh.write_dimension(at, TERMINALS.table_name, result.dimension)
-    wh.write_rejected(at, TERMINALS.table_name, result.rejected)
-    new_marks[TERMINALS.table_name] = newest if snap is not None else None
-    return new_marks
-
-
-def report_rows(wh: Warehouse, at: Attempt, tx_files: DataFrame, bl_files: DataFrame) -> DataFrame:
+        _write_synced(wh, at, spec, result)
+        return result.new_mark.first()["new_mark"]
+
+    def from_snapshot():
+        _, mark = incremental.read_mark(marks, TERMINALS)
+        newest = snapshots.newest_file_date(pending_terminals).first()["file_dt"]
+        snap = None
+        if newest is not None and (mark is None or newest >= mark):
+            snap = snapshots.stamp_snapshot(snapshots.latest_snapshot(pending_terminals))
+        _write_synced(wh, at, TERMINALS, scd.sync_snapshot_dimension(wh.dimension(TERMINALS.table_name, prev), snap, TERMINALS))
+        return newest if snap is not None else None
+
+    found = _at_once(*(partial(from_source, spec) for spec in SOURCE_DIMENSIONS), from_snapshot)
+    return dict(zip([*(spec.table_name for spec in SOURCE_DIMENSIONS), TERMINALS.table_name], found))
+
+
+def _write_synced(wh: Warehouse, at: Attempt, spec: DimensionSpec, result: scd.SyncResult) -> None:
+    wh.write_dimension(at, spec.table_name, result.dimension)
+    wh.write_rejected(at, spec.table_name, result.rejected)
+
+
+def report_rows(wh: Warehouse, at: Attempt, files: dict[str, dict]) -> DataFrame:
     """The fraud report over the dimensions just written and the facts including this attempt's files."""
     dims = {s.table_name: wh.dimension(s.table_name, at.attempt) for s in SOURCE_DIMENSIONS}
-    tx_batches = tx_files.select(F.col("batch").alias("file_name"))
-    bl_batches = bl_files.select(F.col("batch").alias("file_name"))
-    pays = transactions.successful_payments(wh.transaction_fact(at, tx_batches))
-    listed = blacklisted_passports(wh.blacklist_fact(at, bl_batches))
+    pays = transactions.successful_payments(wh.transaction_fact(at, files["transactions"]))
+    listed = blacklisted_passports(wh.blacklist_fact(at, files["blacklist"]))
     return fraud.fraud_report(dims["CLIENTS"], dims["ACCOUNTS"], dims["CARDS"], pays, listed, keep_keys=True)
 
 
@@ -177,13 +197,15 @@ def run_daily(
     at = wh.begin()
     prev = wh.latest()
 
-    tx_files, bl_files, pending_terminals = load_facts(wh, at, feeds)
+    consumed = {feed: wh.consumed(feed) for feed in FEED_ITEMS}
+    pending = feeds.only(lambda feed, name, _: name not in consumed[feed])
+    load_facts(wh, at, pending)
     step("facts")
 
-    new_marks = sync_dimensions(wh, at, sources, pending_terminals)
+    new_marks = sync_dimensions(wh, at, sources, pending.terminals)
     step("dimensions")
 
-    report = report_rows(wh, at, tx_files, bl_files)
+    report = report_rows(wh, at, pending.listed())
     if mode == "new":
         report = only_new_events(report, wh.mart(with_keys=True))
     wh.write_mart(at, report)
@@ -193,12 +215,14 @@ def run_daily(
     wh.write_marks(at, marks)
     step("marks")
 
-    consumed = tx_files.unionByName(bl_files).unionByName(_batches("terminals", pending_terminals))
-    wh.commit(at, consumed)
+    wh.commit(at, [(feed, name) for feed, names in pending.listed().items() for name in names])
     step("commit")
     return at
 
 
 def backfill(wh: Warehouse, feeds: Feeds, sources: Sources, mode: str = "new", on_step: StepHook | None = None) -> list[Attempt]:
     """One committed run per business date of the pending files, in date order."""
-    return [run_daily(wh, feeds.on_day(day), sources, mode, on_step) for day in feeds.business_days()]
+    return [
+        run_daily(wh, feeds.only(lambda _feed, _name, of, day=day: of == day), sources, mode, on_step)
+        for day in feeds.business_days()
+    ]

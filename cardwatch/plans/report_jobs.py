@@ -67,8 +67,7 @@ def fraud_passport(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_expired_account(spark: SparkSession, root: str) -> DataFrame:
     """Report rows of event type 2."""
-    events = fraud_events(spark, root).filter(F.col("event_type") == fraud.TYPE_ACCOUNT)
-    return fraud.to_report(events)
+    return fraud.to_report(fraud.expired_account_rows(*_dims(spark, root), payments(spark, root)))
 
 
 def fraud_report(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,8 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+ROWS = "rows"  # the item under which a table of its own records its batches
+
 
 def new_attempt(seq: int) -> str:
     """An attempt id: the sequence number it is meant to commit as, plus a unique suffix."""
@@ -87,8 +89,8 @@ class CommitLog:
 
     def _read(self) -> list:
         """The log's rows. The log holds one row per commit and per committed file, a few
-        thousand rows a year, so it is read once into memory and refreshed after each commit
-        made through this object."""
+        thousand rows a year, so it is read once into memory; commits made through this
+        object are added there."""
         if self._rows is None:
             df = read_parquet(self.spark, self.path, LOG_SCHEMA, recursive=True)
             self._rows = [] if df is None else [tuple(r) for r in df.collect()]
@@ -110,34 +112,24 @@ class CommitLog:
         found = sorted((seq, attempt) for seq, attempt, it, batch in self._read() if it == item and batch is None)
         return found[-1][1] if found else None
 
-    def commit(self, seq: int, attempt: str, batches: DataFrame | None = None, items: Iterable[str] = ()) -> None:
-        """Record the attempt as committed, with its (item, batch) rows."""
-        spark = self.spark
-        marker = [(seq, attempt, None, None)] + [(seq, attempt, i, None) for i in items]
-        rows = spark.createDataFrame(marker, LOG_SCHEMA)
-        if batches is not None:
-            rows = rows.unionByName(
-                batches.select(
-                    F.lit(seq).cast("long").alias("seq"),
-                    F.lit(attempt).alias("attempt"),
-                    F.col("item").cast("string"),
-                    F.col("batch").cast("string"),
-                )
-            )
-        write_attempt(rows.coalesce(1), f"{self.path}/c{seq:06d}-{attempt}")
-        self._rows = None
-
-    def latest_batches(self) -> DataFrame:
-        """(item, batch, attempt) of the latest commit of each batch."""
-        latest: dict = {}
-        for seq, attempt, item, batch in self._read():
-            if batch is None:
-                continue
-            known = latest.get((item, batch))
-            if known is None or known[0] < seq:
-                latest[(item, batch)] = (seq, attempt)
-        rows = [(item, batch, attempt) for (item, batch), (_, attempt) in latest.items()]
-        return self.spark.createDataFrame(rows, "item string, batch string, attempt string")
+    def commit(self, seq: int, attempt: str, batches: Iterable[tuple[str, str]] = (), items: Iterable[str] = ()) -> None:
+        """Record the attempt as committed, with its (item, batch) pairs."""
+        known = self._read()
+        rows = [(seq, attempt, None, None), *((seq, attempt, i, None) for i in items), *((seq, attempt, *b) for b in batches)]
+        write_attempt(self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), f"{self.path}/c{seq:06d}-{attempt}")
+        self._rows = known + rows
+
+    def attempts_of(self, item: str) -> dict[str, list[str]]:
+        """The batches of ``item`` by attempt, in the order of their commits."""
+        found: dict[str, list[str]] = {}
+        for _, attempt, of, batch in sorted(self._read(), key=lambda r: r[0]):
+            if batch is not None and of == item:
+                found.setdefault(attempt, []).append(batch)
+        return found
+
+    def batches(self, item: str) -> set[str]:
+        """Every committed batch of ``item``."""
+        return {batch for batches in self.attempts_of(item).values() for batch in batches}
 
 
 class StagingTable:
@@ -190,10 +182,7 @@ class BatchedTable:
         """Write rows (with ``date_col``) under an attempt; invisible until committed."""
         write_attempt(df, f"{self.data_path}/attempt={attempt}", (self.date_col,))
 
-    def batches_of(self, df: DataFrame, item: str) -> DataFrame:
-        return df.select(F.lit(item).alias("item"), F.col(self.batch_col).alias("batch")).distinct()
-
-    def append(self, df: DataFrame, item: str = "rows", batches: list[str] | None = None) -> str:
+    def append(self, df: DataFrame, batches: list[str] | None = None) -> str:
         """Write and commit the batches in ``df`` (a batch written before is replaced).
 
         ``batches`` names them when the caller knows them, which saves a pass over ``df``.
@@ -202,23 +191,28 @@ class BatchedTable:
         attempt = new_attempt(seq + 1)
         self.write(df, attempt)
         if batches is None:
-            listed = self.batches_of(df, item)
-        else:
-            listed = self.spark.createDataFrame([(item, b) for b in batches], "item string, batch string")
-        self.log.commit(seq + 1, attempt, listed)
+            batches = [r[0] for r in df.select(self.batch_col).distinct().collect()]
+        self.log.commit(seq + 1, attempt, [(ROWS, b) for b in batches])
         return attempt
 
-    def read_visible(self, visible: DataFrame) -> DataFrame:
-        """Rows whose (batch, attempt) is in ``visible`` (columns batch, attempt)."""
+    def read_visible(self, attempts: dict[str, list[str]]) -> DataFrame:
+        """Rows of the batches of ``attempts``; of a batch in several attempts, those of the last one.
+
+        Attempts are partitions, so the scan is pruned by their names. Batches are only
+        compared in attempts of which a later one replaced something.
+        """
         full_schema = T.StructType(
             list(self.schema.fields) + [T.StructField("attempt", T.StringType()), T.StructField(self.date_col, T.DateType())]
         )
         df = read_parquet(self.spark, self.data_path, full_schema)
         if df is None:
             return self.spark.createDataFrame([], self.schema)
-        keep = visible.select(F.col("batch").alias("_batch"), F.col("attempt").alias("_attempt"))
-        joined = df.join(keep, (df[self.batch_col] == keep["_batch"]) & (df["attempt"] == keep["_attempt"]), "left_semi")
-        return joined.select(*self.schema.fieldNames())
+        latest = {batch: attempt for attempt, batches in attempts.items() for batch in batches}
+        visible = df.filter(F.col("attempt").isin(sorted(set(latest.values()))))
+        for attempt, batches in attempts.items():
+            if replaced := [b for b in batches if latest[b] != attempt]:
+                visible = visible.filter((F.col("attempt") != attempt) | ~F.col(self.batch_col).isin(replaced))
+        return visible.select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame:
-        return self.read_visible(self.log.latest_batches())
+        return self.read_visible(self.log.attempts_of(ROWS))

@@ -1,4 +1,4 @@
-"""A minimal .xlsx writer for building test workbooks (strings and date-times only)."""
+"""A minimal .xlsx writer for small sheets (strings and date-times only)."""
 
 from __future__ import annotations
 

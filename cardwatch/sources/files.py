@@ -18,6 +18,18 @@ BLACKLIST_GLOB = "passport_blacklist_*.xlsx"
 TERMINAL_GLOB = "terminals_*.xlsx"
 
 
+# Fields are never quoted: a quote character is part of its field.
+CSV_OPTIONS = {
+    "sep": ";",
+    "header": "true",
+    "enforceSchema": "true",
+    "encoding": "UTF-8",
+    "mode": "PERMISSIVE",
+    "quote": "",
+    "recursiveFileLookup": "false",
+}
+
+
 def file_name_column() -> F.Column:
     """The bare name of the file a row was read from."""
     return F.col("_metadata.file_name")
@@ -30,16 +42,7 @@ def transaction_csv_reader(spark: SparkSession, glob: str = TRANSACTION_GLOB):
     zeros; the header is skipped, and columns bind by position to the declared
     schema. An empty field reads as NULL.
     """
-    return (
-        spark.read.schema(TRANSACTION_FILE_SCHEMA)
-        .option("sep", ";")
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "false")
-    )
+    return spark.read.schema(TRANSACTION_FILE_SCHEMA).options(**CSV_OPTIONS).option("pathGlobFilter", glob)
 
 
 def read_transaction_files(spark: SparkSession, folder: str, glob: str = TRANSACTION_GLOB) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators.joins import hot_keys, hot_keys_of_counts, skew_safe_join
+from cardwatch.operators.joins import heavy_keys, skew_safe_join
 
 BIG_ROWS = (
     # one key holding most rows, repeated identical rows, a NULL key, keys without partners
@@ -34,6 +34,10 @@ def sides(spark):
     return big, small
 
 
+def _heavy(df, rows_per_task):
+    return heavy_keys(df.groupBy("k").count(), "k", "count", rows_per_task)
+
+
 def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
@@ -45,22 +49,24 @@ def test_same_multiset_as_plain_join(sides, how, with_condition):
     cond = (F.col("v") < F.col("lim")) if with_condition else None
     on = F.col("k") == F.col("sk")
     plain = big.join(small, on & cond if cond is not None else on, how)
-    salted = skew_safe_join(big, small, "k", "sk", how, cond, hot=["h"], salt_buckets=8)
+    salted = skew_safe_join(big, small, "k", "sk", how, cond, heavy=_heavy(big, 30))
     assert salted.columns == plain.columns
     assert _rows(salted) == _rows(plain)
 
 
-def test_hot_rows_are_spread_over_salts(sides):
+def test_heavy_rows_meet_every_partner(sides):
     big, small = sides
-    joined = skew_safe_join(big, small, "k", "sk", "inner", hot=["h"], salt_buckets=8)
-    # The salt is dropped from the output, but the join must still see every partner.
+    joined = skew_safe_join(big, small, "k", "sk", "inner", heavy=_heavy(big, 30))
     assert joined.filter(F.col("k") == "h").count() == 205 * 2
 
 
-def test_hot_keys_finds_only_heavy_keys(sides):
+def test_salts_grow_with_the_rows_of_a_key(spark, sides):
     big, _ = sides
-    assert hot_keys(big, "k", max_hot=4, min_rows=10) == ["h"]
-    assert hot_keys(big, "k", max_hot=4, min_rows=1000) == []
+    assert _rows(_heavy(big, 10)) == Counter({("h", 21): 1})
+    assert _rows(_heavy(big, 1000)) == Counter()
+    ten_times = big.crossJoin(spark.range(10)).drop("id")
+    assert _rows(_heavy(ten_times, 100)) == Counter({("h", 21): 1})
+    assert _rows(_heavy(ten_times, 10))[("h", 205)] == 1
 
 
 @pytest.mark.parametrize("name", ["fraud_report", "client_activity", "hidden_fraud_events"])
@@ -74,11 +80,11 @@ def test_fraud_jobs_with_hot_cards_match_sql(spark, monkeypatch, name):
     taken = []
 
     def low_threshold(counts, key, count_col):
-        keys = hot_keys_of_counts(counts, key, count_col, max_hot=64, min_rows=5)
-        taken.extend(keys)
+        keys = heavy_keys(counts, key, count_col, rows_per_task=5)
+        taken.append(keys.count())
         return keys
 
-    monkeypatch.setattr(fraud, "hot_keys_of_counts", low_threshold)
+    monkeypatch.setattr(fraud, "heavy_keys", low_threshold)
     root = sf_root("sf0.001")
     assert_same(getattr(report_jobs, name)(spark, root), root, getattr(sql, name.upper()))
-    assert taken, "no card was treated as hot"
+    assert any(taken), "no card was treated as heavy"

@@ -11,7 +11,7 @@ from cardwatch.sources.files import list_dated_files, read_transaction_files
 from cardwatch.sources.jdbc import key_slices
 from cardwatch.sources.xlsx import read_sheets
 from tests.conftest import rows_of
-from tests.workbooks import write_workbook
+from cardwatch.sinks.workbooks import write_workbook
 
 HEADER = "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal"
 
