@@ -98,3 +98,41 @@ def snapshot_changes(files: DataFrame, start: DataFrame) -> DataFrame:
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_added", "n_removed", "n_changed")],
         )
     )
+
+
+def terminal_versions(files: DataFrame, start: DataFrame) -> DataFrame:
+    """Every version of each terminal: ``terminal_id, version``, its values, ``valid_from, valid_to`` (NULL while open).
+
+    ``start`` opens the first versions. Then each snapshot, by its date, ends the versions
+    of terminals that it lacks or gives other values (NULL equals only NULL), and opens
+    new ones. A terminal repeated within a snapshot stays as it was; NULL ids are ignored.
+    """
+    values = ("terminal_type", "terminal_city", "terminal_address")
+    state = F.struct(F.lit(True).alias("present"), *values)
+    stamped = files.select("terminal_id", *values, file_date("file_name").alias("day"))
+    days = [r.day for r in stamped.select("day").distinct().orderBy("day").collect()]  # one for each file
+    found = stamped.filter("terminal_id IS NOT NULL").groupBy("terminal_id", "day").agg(
+        F.count("*").alias("n"), F.first(state).alias("state")
+    )
+    first = start.filter("terminal_id IS NOT NULL").select(
+        "terminal_id", F.lit(0).alias("step"), F.col("create_dt").alias("day"), state.alias("state")
+    )
+    dates = F.array(*(F.lit(d).cast("timestamp_ntz") for d in days)).cast("array<timestamp_ntz>")
+    ids = found.select("terminal_id").union(first.select("terminal_id")).distinct()
+    grid = ids.select("terminal_id", F.posexplode(dates).alias("step", "day")).withColumn("step", F.col("step") + 1)
+    absent = F.struct(F.lit(False).alias("present"), *(F.lit(None).cast("string").alias(v) for v in values))
+    # NULL stands for "as before".
+    told = F.when(F.col("n").isNull(), absent).when(F.col("n") == 1, F.col("state"))
+    steps = grid.join(found, ["terminal_id", "day"], "left").select("terminal_id", "step", "day", told.alias("state")).unionByName(first)
+
+    order = Window.partitionBy("terminal_id").orderBy("step")
+    filled = steps.withColumn("state", F.coalesce(F.last("state", ignorenulls=True).over(order), absent))
+    changed = filled.withColumn("before", F.coalesce(F.lag("state").over(order), absent)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    spans = changed.withColumn("valid_to", F.lead("day").over(order)).filter("state.present")
+    return spans.select(
+        "terminal_id",
+        F.row_number().over(order).cast("long").alias("version"),
+        *(F.col(f"state.{v}").alias(v) for v in values),
+        F.col("day").alias("valid_from"),
+        "valid_to",
+    )

@@ -11,7 +11,7 @@ pending commits no fact or mart row and leaves dimensions and marks as they were
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,7 +23,7 @@ from cardwatch.functions import file_date
 from cardwatch.operators import fraud, incremental, scd, snapshots, transactions
 from cardwatch.operators.blacklist import blacklisted_passports
 from cardwatch.plans.warehouse import FEED_ITEMS, Attempt, Warehouse
-from cardwatch.schemas import SOURCE_DIMENSIONS, TERMINALS, DimensionSpec
+from cardwatch.schemas import ALL_DIMENSIONS, SOURCE_DIMENSIONS, TERMINALS, DimensionSpec
 from cardwatch.sinks.mart import only_new_events
 
 StepHook = Callable[[str], None]
@@ -138,31 +138,32 @@ def load_blacklist_batch(wh: Warehouse, raw: DataFrame) -> None:
     wh.commit(at, [("blacklist", n) for n in names], items=())
 
 
-def sync_dimensions(wh: Warehouse, at: Attempt, sources: Sources, pending_terminals: DataFrame) -> dict:
-    """Sync the four dimensions from the last committed state; write snapshots and rejected rows.
+def sync_dimensions(
+    wh: Warehouse, at: Attempt, sources: Sources, pending_terminals: DataFrame, specs: Sequence[DimensionSpec] = ALL_DIMENSIONS
+) -> dict:
+    """Sync dimensions from the last committed state; write snapshots and rejected rows.
 
     Returns the new mark per dimension (None keeps the current mark).
     """
-    prev = wh.latest()
-    marks = wh.marks(prev)
+    marks = wh.marks()
 
     def from_source(spec: DimensionSpec):
         _, mark = incremental.read_mark(marks, spec)
-        result = scd.sync_dimension(wh.dimension(spec.table_name, prev), sources.of(spec.table_name), mark, spec)
+        result = scd.sync_dimension(wh.dimension(spec.table_name), sources.of(spec.table_name), mark, spec)
         _write_synced(wh, at, spec, result)
         return result.new_mark.first()["new_mark"]
 
-    def from_snapshot():
+    def from_snapshot(_spec: DimensionSpec):
         _, mark = incremental.read_mark(marks, TERMINALS)
         newest = snapshots.newest_file_date(pending_terminals).first()["file_dt"]
         snap = None
         if newest is not None and (mark is None or newest >= mark):
             snap = snapshots.stamp_snapshot(snapshots.latest_snapshot(pending_terminals))
-        _write_synced(wh, at, TERMINALS, scd.sync_snapshot_dimension(wh.dimension(TERMINALS.table_name, prev), snap, TERMINALS))
+        _write_synced(wh, at, TERMINALS, scd.sync_snapshot_dimension(wh.dimension(TERMINALS.table_name), snap, TERMINALS))
         return newest if snap is not None else None
 
-    found = _at_once(*(partial(from_source, spec) for spec in SOURCE_DIMENSIONS), from_snapshot)
-    return dict(zip([*(spec.table_name for spec in SOURCE_DIMENSIONS), TERMINALS.table_name], found))
+    found = _at_once(*(partial(from_snapshot if spec is TERMINALS else from_source, spec) for spec in specs))
+    return dict(zip([spec.table_name for spec in specs], found))
 
 
 def _write_synced(wh: Warehouse, at: Attempt, spec: DimensionSpec, result: scd.SyncResult) -> None:
@@ -195,7 +196,6 @@ def run_daily(
         raise ValueError(f"mode must be one of {MODES}")
     step = on_step or (lambda _name: None)
     at = wh.begin()
-    prev = wh.latest()
 
     consumed = {feed: wh.consumed(feed) for feed in FEED_ITEMS}
     pending = feeds.only(lambda feed, name, _: name not in consumed[feed])
@@ -211,7 +211,7 @@ def run_daily(
     wh.write_mart(at, report)
     step("report")
 
-    marks = incremental.advance_marks(wh.spark, wh.marks(prev), new_marks)
+    marks = incremental.advance_marks(wh.spark, wh.marks(), new_marks)
     wh.write_marks(at, marks)
     step("marks")
 

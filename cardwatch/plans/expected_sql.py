@@ -544,3 +544,45 @@ DAILY_RUN = (
     _with(_ALL_DIMS, _FACT, _BLACKLIST, _after_sync(_CHAIN), _after_sync(_EVENTS))
     + "SELECT * FROM report_after"
 )
+
+_ACCEPTED = f"({LOAD_TRANSACTIONS.strip().rstrip(';')})"
+
+_PATTERN_REPORT = """
+SELECT f.trans_date AS event_dt, c.passport_num AS passport,
+       coalesce(c.last_name, '') || ' ' || coalesce(c.first_name, '') || ' ' || coalesce(c.patronymic, '') AS fio,
+       c.phone, f.event_type,
+       date_trunc('day', f.trans_date)::TIMESTAMP + INTERVAL '1 day 13 minutes' AS report_dt
+FROM flagged f
+JOIN dwh_cards k ON rtrim(k.card_num, ' ') = f.card_num
+JOIN dwh_accounts a ON a.account_num = k.account_num
+JOIN dwh_clients c ON c.client_id = a.client
+"""
+
+FRAUD_DISTANT_CITIES = f"""
+WITH paid AS (
+  SELECT DISTINCT trans_id, trans_date, amt, card_num, terminal FROM {_ACCEPTED}
+  WHERE oper_type = 'PAYMENT' AND oper_result = 'SUCCESS' AND card_num IS NOT NULL
+), located AS (
+  SELECT p.*, lower(trim(t.terminal_city, ' ')) AS city FROM paid p JOIN dwh_terminals t ON t.terminal_id = p.terminal
+  WHERE trim(t.terminal_city, ' ') <> ''
+), flagged AS (
+  SELECT p.*, '3' AS event_type FROM located p WHERE EXISTS (
+    SELECT 1 FROM located o WHERE o.card_num = p.card_num AND o.city <> p.city
+    AND o.trans_date BETWEEN p.trans_date - INTERVAL 60 MINUTE AND p.trans_date)
+)
+{_PATTERN_REPORT}"""
+
+FRAUD_AMOUNT_PROBING = f"""
+WITH tried AS (
+  SELECT DISTINCT card_num, trans_date, amt, oper_result FROM {_ACCEPTED}
+  WHERE oper_type = 'PAYMENT' AND oper_result IN ('SUCCESS', 'REJECT') AND card_num IS NOT NULL
+), ordered AS (
+  SELECT *, lag(oper_result) OVER w AS r1, lag(oper_result, 2) OVER w AS r2, lag(amt) OVER w AS a1, lag(amt, 2) OVER w AS a2,
+         lag(trans_date, 2) OVER w AS t2
+  FROM tried WINDOW w AS (PARTITION BY card_num ORDER BY trans_date, amt DESC, oper_result)
+), flagged AS (
+  SELECT *, '4' AS event_type FROM ordered
+  WHERE oper_result = 'SUCCESS' AND r1 = 'REJECT' AND r2 = 'REJECT' AND a2 > a1 AND a1 > amt
+  AND trans_date - t2 <= INTERVAL 20 MINUTE
+)
+{_PATTERN_REPORT}"""

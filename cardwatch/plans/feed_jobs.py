@@ -158,3 +158,8 @@ def missing_snapshot_days(spark: SparkSession, root: str) -> DataFrame:
 def terminal_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Terminals added, removed and changed between consecutive daily snapshots."""
     return snapshots.snapshot_changes(read_table(spark, root, "terminal_files"), read_table(spark, root, "dwh_terminals"))
+
+
+def terminal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each terminal, from the warehouse's terminals and the daily snapshots."""
+    return snapshots.terminal_versions(read_table(spark, root, "terminal_files"), read_table(spark, root, "dwh_terminals"))
