@@ -30,7 +30,7 @@ CHUNKS = 8
 CHUNK_SYMBOLS = 6
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 SYMBOL_BITS = 16
-REMEMBERED = 1 << 20  # word hashes kept at once
+REMEMBERED = 1 << 18  # word hashes kept at once, in every Python process
 BLOCK_SHINGLES = 400_000  # shingles of a group that one block holds
 AT_ONCE = 4096  # shingles hashed at once
 
