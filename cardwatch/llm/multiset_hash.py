@@ -149,9 +149,13 @@ def compare_with_edited(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     by_id: dict[int | None, list[int]] = {}
     for part, first in guests:
         by_id.setdefault(first, []).append(part)
-    wanted = F.array().cast("array<int>")
-    for first, to in by_id.items():
-        wanted = F.when(F.col("doc_id").eqNullSafe(F.lit(first).cast("long")), F.array(*map(F.lit, to))).otherwise(wanted)
+    none = F.array().cast("array<int>")
+    without_id = F.array(*map(F.lit, by_id.pop(None))) if None in by_id else none
+    wanted = none
+    if by_id:
+        ranges = F.map_from_arrays(F.array(*map(F.lit, by_id)), F.array(*(F.array(*map(F.lit, to)) for to in by_id.values())))
+        wanted = F.coalesce(F.element_at(ranges.cast("map<bigint,array<int>>"), F.col("doc_id")), none)
+    wanted = F.when(F.col("doc_id").isNull(), without_id).otherwise(wanted)
     # A guest sorts behind the range's own rows.
     copies = F.concat(
         F.array(F.struct(F.col("part").alias("part"), F.lit(False).alias("guest"))),
