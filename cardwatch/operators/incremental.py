@@ -72,11 +72,6 @@ def extract_increment(source: DataFrame, mark: dt.datetime | None) -> DataFrame:
     return source.filter(since(mark))
 
 
-def high_watermark(increment: DataFrame) -> DataFrame:
-    """One row: the highest update_dt-or-create_dt of the increment (NULL when it is empty)."""
-    return increment.agg(F.max(change_dt()).alias("new_mark"))
-
-
 def advance_marks(spark: SparkSession, marks: DataFrame, new_marks: dict[str, dt.datetime | None], table_db: str = "BANK") -> DataFrame:
     """The watermark table after a load.
 

@@ -13,20 +13,15 @@ Semantics:
   audit columns included; a row differing only in audit columns is ignored;
 * target keys absent from the whole source are deleted; nothing cascades.
 
-Every step is a join on the dimension key, so each dimension is hash
-partitioned on its key once and the steps reuse that partitioning.
+:func:`merge` does all of this in one pass; the other functions are its steps on their own.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import change_dt, differs
-from cardwatch.operators.incremental import extract_increment, high_watermark
 from cardwatch.schemas import DimensionSpec
 
 
@@ -92,57 +87,35 @@ def apply_deletes(target: DataFrame, live_keys: DataFrame, key: str) -> DataFram
     return target.join(live_keys.select(key).distinct(), key, "left_semi")
 
 
-@dataclass
-class SyncResult:
-    """What one dimension sync produces: the new snapshot, the rejected rows, and the new mark."""
+def merge(target: DataFrame, source: DataFrame, changed: Column, spec: DimensionSpec) -> DataFrame:
+    """The whole sync in one pass: ``row, accepted_dt, n_rejected`` for every key of ``target`` or ``source``.
 
-    dimension: DataFrame
-    rejected: DataFrame
-    changes: DataFrame
-    new_mark: DataFrame
+    ``source`` has the warehouse's columns, and ``changed`` tells which of its rows are in
+    the increment. ``row`` is the dimension's row after the sync (NULL: none),
+    ``accepted_dt`` the audit time of an accepted increment row, and ``n_rejected`` the
+    number of increment rows rejected because the key is NULL or repeated.
 
+    The source is grouped by key and joined with the target once. Each of both is read
+    and shuffled a single time.
+    """
+    row = F.struct(*spec.columns)
+    by_key = source.groupBy(F.col(spec.key).alias("key")).agg(
+        F.count_if(changed).alias("n_changed"), F.first(F.when(changed, row), ignorenulls=True).alias("s")
+    )
+    held = target.select(F.col(spec.key).alias("held_key"), row.alias("t"))
+    live = F.col("key").isNotNull()
+    accepted = live & (F.col("n_changed") == 1)
+    taken = accepted & (F.col("held_key").isNull() | differs("s", "t", spec.tracked))
+    return by_key.join(held, F.col("key") == F.col("held_key"), "full").select(
+        F.when(live, F.when(taken, F.col("s")).otherwise(F.col("t"))).alias("row"),
+        F.when(accepted, change_dt("s.update_dt", "s.create_dt")).alias("accepted_dt"),
+        F.when(accepted, 0).otherwise(F.coalesce("n_changed", F.lit(0))).alias("n_rejected"),
+    )
 
-def sync_dimension(
-    target: DataFrame,
-    source: DataFrame,
-    mark: dt.datetime | None,
-    spec: DimensionSpec,
-) -> SyncResult:
-    """Sync a dimension fed by a source table.
 
-    ``source`` holds the source's columns (``conform`` maps them); ``mark`` is
-    the collected lower bound. The new mark is the highest audit time of the
-    accepted increment (NULL when it is empty: the caller keeps the old one).
-    """
-    src = conform(source, spec)
-    increment = extract_increment(src, mark)
-    accepted, rejected = split_increment(increment, spec.key)
-    changes = detect_changes(accepted, target, spec)
-    upserted = upsert(target, changes, spec)
-    dimension = apply_deletes(upserted, src, spec.key)
-    return SyncResult(dimension, rejected, changes, high_watermark(accepted))
-
-
-def sync_snapshot_dimension(
-    target: DataFrame,
-    snapshot: DataFrame | None,
-    spec: DimensionSpec,
-) -> SyncResult:
-    """Sync a dimension from a full snapshot (already stamped with create_dt/update_dt).
-
-    ``snapshot`` is None when no snapshot is at or after the mark: then nothing
-    changes, deletes included (an absent file must never empty the dimension).
-    """
-    cols = list(spec.columns)
-    if snapshot is None:
-        empty = target.limit(0)
-        return SyncResult(target.select(*cols), empty.select(*cols), empty.select(*cols), empty.agg(F.max("create_dt").alias("new_mark")))
-    snap = snapshot.select(*cols)
-    accepted, rejected = split_increment(snap, spec.key)
-    changes = detect_changes(accepted, target, spec)
-    upserted = upsert(target, changes, spec)
-    dimension = apply_deletes(upserted, snap.filter(F.col(spec.key).isNotNull()), spec.key)
-    return SyncResult(dimension, rejected, changes, snap.agg(F.max(change_dt()).alias("new_mark")))
+def merged_dimension(merged: DataFrame) -> DataFrame:
+    """The dimension after the sync, from the result of :func:`merge`."""
+    return merged.filter("row IS NOT NULL").select("row.*")
 
 
 def disagreements(dimension: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardwatch.functions import file_date
@@ -149,26 +149,39 @@ def sync_dimensions(
 
     def from_source(spec: DimensionSpec):
         _, mark = incremental.read_mark(marks, spec)
-        result = scd.sync_dimension(wh.dimension(spec.table_name), sources.of(spec.table_name), mark, spec)
-        _write_synced(wh, at, spec, result)
-        return result.new_mark.first()["new_mark"]
+        source = scd.conform(sources.of(spec.table_name), spec)
+        return _write_merged(wh, at, spec, source, incremental.since(mark))
 
     def from_snapshot(_spec: DimensionSpec):
         _, mark = incremental.read_mark(marks, TERMINALS)
         newest = snapshots.newest_file_date(pending_terminals).first()["file_dt"]
-        snap = None
-        if newest is not None and (mark is None or newest >= mark):
-            snap = snapshots.stamp_snapshot(snapshots.latest_snapshot(pending_terminals))
-        _write_synced(wh, at, TERMINALS, scd.sync_snapshot_dimension(wh.dimension(TERMINALS.table_name), snap, TERMINALS))
-        return newest if snap is not None else None
+        if newest is None or (mark is not None and newest < mark):
+            # An absent file must never empty the dimension.
+            wh.write_dimension(at, TERMINALS.table_name, wh.dimension(TERMINALS.table_name))
+            return None
+        snap = snapshots.stamp_snapshot(snapshots.latest_snapshot(pending_terminals))
+        _write_merged(wh, at, TERMINALS, snap, F.lit(True))
+        return newest
 
     found = _at_once(*(partial(from_snapshot if spec is TERMINALS else from_source, spec) for spec in specs))
     return dict(zip([spec.table_name for spec in specs], found))
 
 
-def _write_synced(wh: Warehouse, at: Attempt, spec: DimensionSpec, result: scd.SyncResult) -> None:
-    wh.write_dimension(at, spec.table_name, result.dimension)
-    wh.write_rejected(at, spec.table_name, result.rejected)
+def _write_merged(wh: Warehouse, at: Attempt, spec: DimensionSpec, source: DataFrame, changed: Column):
+    """Write a dimension merged with its source, and the rejected rows if there are any; the highest accepted audit time.
+
+    The mark and the number of rejected rows are observed while the dimension is written,
+    so the source is read again only to fetch rejected rows.
+    """
+    seen = Observation()
+    merged = scd.merge(wh.dimension(spec.table_name), source, changed, spec).observe(
+        seen, F.max("accepted_dt").alias("new_mark"), F.max("n_rejected").alias("most_rejected")
+    )
+    wh.write_dimension(at, spec.table_name, scd.merged_dimension(merged))
+    if seen.get["most_rejected"]:
+        _, rejected = scd.split_increment(source.filter(changed), spec.key)
+        wh.write_rejected(at, spec.table_name, rejected)
+    return seen.get["new_mark"]
 
 
 def report_rows(wh: Warehouse, at: Attempt, files: dict[str, dict]) -> DataFrame:

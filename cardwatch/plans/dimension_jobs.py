@@ -35,11 +35,10 @@ def _increment(spark: SparkSession, root: str, spec: DimensionSpec) -> DataFrame
     return incremental.extract_increment(_source(spark, root, spec), mark)
 
 
-def sync_source_dimension(spark: SparkSession, root: str, spec: DimensionSpec) -> scd.SyncResult:
-    """Sync one source-fed dimension from the tables in ``root``."""
+def _merged(spark: SparkSession, root: str, spec: DimensionSpec) -> DataFrame:
+    """One source-fed dimension merged with its source, from the tables in ``root``."""
     _, mark = incremental.read_mark(_marks(spark, root), spec)
-    source = read_table(spark, root, SOURCE_TABLE[spec.table_name])
-    return scd.sync_dimension(_target(spark, root, spec), source, mark, spec)
+    return scd.merge(_target(spark, root, spec), _source(spark, root, spec), incremental.since(mark), spec)
 
 
 def newest_terminal_snapshot(spark: SparkSession, root: str, terminal_files: DataFrame | None = None):
@@ -61,29 +60,26 @@ def newest_snapshot_since(files: DataFrame, mark):
     return snapshots.stamp_snapshot(latest), newest
 
 
-def sync_terminal_dimension(spark: SparkSession, root: str) -> scd.SyncResult:
-    snap, _ = newest_terminal_snapshot(spark, root)
-    return scd.sync_snapshot_dimension(_target(spark, root, TERMINALS), snap, TERMINALS)
-
-
 def sync_clients(spark: SparkSession, root: str) -> DataFrame:
     """dwh_clients after the sync from bank_clients."""
-    return sync_source_dimension(spark, root, CLIENTS).dimension
+    return scd.merged_dimension(_merged(spark, root, CLIENTS))
 
 
 def sync_accounts(spark: SparkSession, root: str) -> DataFrame:
     """dwh_accounts after the sync from bank_accounts."""
-    return sync_source_dimension(spark, root, ACCOUNTS).dimension
+    return scd.merged_dimension(_merged(spark, root, ACCOUNTS))
 
 
 def sync_cards(spark: SparkSession, root: str) -> DataFrame:
     """dwh_cards after the sync from bank_cards."""
-    return sync_source_dimension(spark, root, CARDS).dimension
+    return scd.merged_dimension(_merged(spark, root, CARDS))
 
 
 def sync_terminals(spark: SparkSession, root: str) -> DataFrame:
     """dwh_terminals after the sync from the newest terminals snapshot."""
-    return sync_terminal_dimension(spark, root).dimension
+    target = _target(spark, root, TERMINALS)
+    snap, _ = newest_terminal_snapshot(spark, root)
+    return target if snap is None else scd.merged_dimension(scd.merge(target, snap, F.lit(True), TERMINALS))
 
 
 def conform_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -151,14 +147,10 @@ def apply_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 def new_marks(spark: SparkSession, root: str, terminal_files: DataFrame | None = None) -> dict:
     """The new mark per dimension (None keeps the current one)."""
-    marks = _marks(spark, root)
-    out = {}
-    for spec in SOURCE_DIMENSIONS:
-        result = sync_source_dimension(spark, root, spec)
-        out[spec.table_name] = result.new_mark.first()["new_mark"]
-    _, newest = newest_terminal_snapshot(spark, root, terminal_files)
-    out["TERMINALS"] = newest
-    del marks
+    out = {
+        spec.table_name: _merged(spark, root, spec).agg(F.max("accepted_dt")).first()[0] for spec in SOURCE_DIMENSIONS
+    }
+    _, out["TERMINALS"] = newest_terminal_snapshot(spark, root, terminal_files)
     return out
 
 
@@ -211,11 +203,10 @@ def dimension_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Keys where a synced dimension still disagrees with its source."""
     parts = []
     for spec in SOURCE_DIMENSIONS:
-        synced = sync_source_dimension(spark, root, spec).dimension
+        synced = scd.merged_dimension(_merged(spark, root, spec))
         parts.append(scd.disagreements(synced, _source(spark, root, spec), spec))
-    synced_terminals = sync_terminal_dimension(spark, root).dimension
     newest = snapshots.latest_snapshot(read_table(spark, root, "terminal_files"))
-    parts.append(scd.disagreements(synced_terminals, newest, TERMINALS))
+    parts.append(scd.disagreements(sync_terminals(spark, root), newest, TERMINALS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

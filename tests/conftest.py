@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
-import tempfile
 from collections import Counter
 
 import duckdb
@@ -35,8 +34,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardwatch-test-"))
     yield session
 
 
