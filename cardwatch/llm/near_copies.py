@@ -8,7 +8,8 @@ pairs under that distance meet under some key.
 
 Documents under a key are linked in a star, which leaves groups of candidates whole
 without listing their pairs. Within a group, complete shingle sets are compared. A group
-too large for one task is divided into blocks, and every two blocks are compared.
+too large for one task is divided into blocks; what isn't connected to the group's
+first document within its own block is compared with the other blocks too.
 """
 
 from __future__ import annotations
@@ -186,19 +187,39 @@ def drop_near_copies(docs: DataFrame, similarity: int = 75, id_col: str = "doc_i
 
 
 def _compare(own: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
-    """Links (a, b) that connect what is similar within each group of candidates."""
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    # In a group of several blocks, each block is compared together with each other one.
-    placed = (
-        members.select("node", "root").distinct().join(blocks, "root")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.expr("filter(sequence(0L, blocks - 1), o -> o <> block OR blocks = 1)")))
-        .select("node", "root", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    )
+    """Links (a, b) that connect what is similar within each group of candidates.
+
+    A large group is divided into blocks. First each block is compared within itself and
+    with the group's root. Documents connected to the root are connected to each other,
+    so only the rest has to meet the other blocks. For a large group of like documents
+    the work so grows with its size, not with the square of it.
+    """
+    nodes = members.groupBy("root", "node").agg(F.sum("n_shingles").alias("n_shingles"))
+    sizes = nodes.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    placed = nodes.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    other_blocks = F.explode(F.expr("filter(sequence(0L, blocks - 1), o -> o <> block)")).alias("block")
+    no_part = F.lit(0).cast("long").alias("part")
+    roots = placed.where("node = root AND blocks > 1").select("root", other_blocks, no_part, "node")
+    near = _linked(own, placed.select("root", "block", no_part, "node").unionByName(roots), similarity).checkpoint()
+
+    divided = placed.where("blocks > 1")
+    if divided.isEmpty():
+        return near
+    settled = near.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    rest = divided.where("node <> root").join(settled, ["root", "node"], "left_anti")
+    parts = rest.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    guests = rest.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node", F.lit("part")), "parts"))
+    hosts = divided.join(parts, "root").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+    met = hosts.select("root", "block", "part", "node").unionByName(guests.select("root", other_blocks, "part", "node"))
+    return near.unionByName(_linked(own, met, similarity))
+
+
+def _linked(own: DataFrame, placed: DataFrame, similarity: int) -> DataFrame:
+    """(a, b) for each document a whose component within its ``root, block, part`` has a smaller id b."""
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         found = link_sets(group["doc_id"].tolist(), [shingles(t) for t in group["text"]], similarity)
         return pd.DataFrame([(a, b) for a, b in found if a != b], columns=["a", "b"]).astype("int64")
 
-    texts = own.join(placed, own["doc_id"] == placed["node"]).select("root", "one", "two", "doc_id", "text")
-    return texts.groupBy("root", "one", "two").applyInPandas(link, "a long, b long")
+    texts = own.join(placed, own["doc_id"] == placed["node"]).select("root", "block", "part", "doc_id", "text")
+    return texts.groupBy("root", "block", "part").applyInPandas(link, "a long, b long")

@@ -64,7 +64,7 @@ def _set(text):
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-@pytest.mark.parametrize("block", [near_copies.BLOCK_SHINGLES, 2000])
+@pytest.mark.parametrize("block", [near_copies.BLOCK_SHINGLES, 400])
 def test_near_copies_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)  # small blocks: groups are compared piece by piece
     rng = random.Random(3)
