@@ -156,6 +156,22 @@ def in_mixed_order(
     block_chars: int = BLOCK_CHARS,
     id_col: str = "doc_id",
 ) -> DataFrame:
-    """``docs`` with its own columns, sorted so that each partition is a stretch of the mix of :func:`mix_sources`."""
+    """``docs`` with its own columns, sorted so that each partition is a stretch of the mix of :func:`mix_sources`.
+
+    Once written, the order is that of the files and their rows; :func:`in_stored_order` reads it back.
+    """
     placed = _place(spark, docs, weights, block_chars, id_col)
     return placed.repartitionByRange("mix_slot", "mix_id").sortWithinPartitions("mix_slot", "mix_id").select("mix_row.*")
+
+
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """The rows of Parquet files in the order in which one job wrote them, each partition a stretch of it.
+
+    A plain scan reads large files first and small ones together, so its partitions follow no order.
+    """
+    # File numbers are padded to five digits only, so a longer name has a higher number.
+    order = [F.length("_metadata.file_name"), F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    keys = [f"stored_{n}" for n in range(len(order))]
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("stored_row")
+    placed = docs.select(row, *(column.alias(key) for column, key in zip(order, keys)))
+    return placed.repartitionByRange(*keys).sortWithinPartitions(*keys).select("stored_row.*")

@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return example_packing.pack_documents(spark, docs)
+    """Place the documents' tokens in training sequences, numbered in the order in which the documents are stored."""
+    return example_packing.pack_documents(spark, source_mixing.in_stored_order(docs))
 
 
 STAGES = [

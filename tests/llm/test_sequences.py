@@ -123,6 +123,21 @@ def test_mixing_keeps_rows_and_columns(spark):
     assert source_mixing.mix_sources(spark, documents(spark, [])).count() == 0
 
 
+def test_sequences_follow_the_mix_over_files_of_unequal_size(spark, tmp_path):
+    # A document of 2048 tokens or more starts a sequence at once, so the first pieces show the order exactly.
+    docs = documents(spark, [(i, words(i * 7919, 2100 + i * i)) for i in range(60)])
+    want = [r.doc_id for r in source_mixing.mix_sources(spark, docs).orderBy("slot", "doc_id").collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # or one small file holds everything
+    try:
+        corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+        stored = spark.read.parquet(str(tmp_path / "mixed"))
+        assert len(stored.inputFiles()) > 3
+        packed = corpus_pipeline.pack_sequences(spark, stored, "").where("start = 0").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [r.doc_id for r in sorted(packed, key=lambda r: r.sequence_id)] == want
+
+
 def test_pipeline_stages_hand_on_documents(spark, tmp_path):
     docs = documents(spark, ODD)
     spark.createDataFrame([(1, 1), (9, 0)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
