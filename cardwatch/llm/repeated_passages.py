@@ -1,61 +1,106 @@
-"""Passages that repeat across documents, found by hashing lines and their sentences.
-
-Units are normalised and hashed; the digests are grouped over the whole corpus, and the
-document with the smallest id keeps a unit. In the others, repeated units in a row form
-a passage, and passages of enough words are cut out. What was cut is told by offsets
-into the original text.
+"""Passages that repeat across documents, found by hashing every run of words.
+
+A passage is repeated if an earlier document holds the same ``min_words`` words in a row,
+wherever sentences begin; longer passages are made of overlapping runs. Comparing all runs
+of a corpus would be costly, so each run is filed under an anchor, the least hash among
+the shorter runs inside it. Equal runs have equal anchors, and neighbouring runs mostly
+share one. Only where an anchor is shared, but with different runs around it, are the runs
+themselves compared. What was cut is told by offsets into the original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
-import xxhash
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import Rows, map_rows
+from cardwatch.llm.near_copies import _mixed, _word_hashes
+from cardwatch.session import checkpoint_root, work_root
 
-UNIT_END = re.compile(r"[.!?]+(?=\s)|\n|\Z")
-UNIT_WORDS = 4  # shorter units tell nothing by themselves; they go with the units around them
+WORD = re.compile(r"\S+")
+SENTENCE_END = re.compile(r"[.!?]+(?=\s)|\n")
+CHANCE_WORDS = 4  # fewer words than these at the start of a sentence may be alike by chance
 NO_ID = 2**63 - 1
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def _least(codes: np.ndarray, n: int) -> np.ndarray:
+    """The minimum of every ``n`` neighbours."""
+    span = 1
+    while 2 * span <= n:
+        codes = np.minimum(codes[:-span], codes[span:])
+        span *= 2
+    return np.minimum(codes[: len(codes) - (n - span)], codes[n - span :])
+
+
+def word_runs(text: str, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``n`` words, regardless of case, and the anchor of each."""
+    words = text.lower().split()
+    if len(words) < n:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    codes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * _powers(_BASE, len(codes)), dtype=np.uint64)))
+    shift = _powers(_INVERSE, len(codes))
+    short = max(1, 2 * n // 5)
+    runs, inner = (_mixed((sums[k:] - sums[:-k]) * shift[: len(codes) - k + 1]) for k in (n, short))
+    return runs.view(np.int64), _least(inner, n - short + 1).view(np.int64)
 
 
-def units(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, words, digest) of each sentence of each line."""
-    start = 0
-    for m in UNIT_END.finditer(text):
-        words = text[start : m.end()].lower().split()
-        if words:
-            code = xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63) if len(words) >= UNIT_WORDS else 0
-            yield start, m.end(), len(words), code
-        start = m.end()
-
-
-def repeated_spans(text: str, elsewhere: Collection[int], min_words: int) -> list[tuple[int, int]]:
-    """Passages of ``min_words`` words or more made of units that earlier documents hold, or that came before in this text."""
-    spans, seen = [], set()
-    run: list[tuple[int, int]] = []
-    words = open_words = 0
-
-    def close() -> None:
-        if run and words >= min_words:
-            spans.append((run[0][0], run[-1][1]))
-
-    for start, end, n, code in units(text):
-        if n < UNIT_WORDS:
-            open_words += n  # counts only if the passage goes on behind it
-        elif code in elsewhere or code in seen:
-            words += n + (open_words if run else 0)
-            open_words = 0
-            run.append((start, end))
-        else:
-            close()
-            run, words, open_words = [], 0, 0
-            seen.add(code)
-    close()
-    return [(a + len(text[a:b]) - len(text[a:b].lstrip()), b) for a, b in spans]
+def anchored(runs: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each anchor once, with the sum of its runs' hashes."""
+    if not len(runs):
+        return anchors, runs
+    order = np.argsort(anchors)
+    anchors = anchors[order]
+    first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+    return anchors[first], np.add.reduceat(runs[order], first)
+
+
+def _among(codes: np.ndarray, wanted: Collection[int] | None) -> np.ndarray:
+    return np.isin(codes, np.array(wanted, np.int64)) if wanted else np.zeros(len(codes), bool)
+
+
+def repeated_spans(
+    text: str, min_words: int, whole: Collection[int] | None = None, single: Collection[int] | None = None
+) -> list[tuple[int, int]]:
+    """Passages made of runs that earlier documents hold, or that came before in this text.
+
+    ``whole`` are anchors all of whose runs are held by an earlier document, ``single`` are such runs.
+    """
+    runs, anchors = word_runs(text, min_words)
+    if not len(runs):
+        return []
+    _, first, same = np.unique(runs, return_index=True, return_inverse=True)
+    # Within a text, a run repeats only what ended before it.
+    repeated = np.arange(len(runs)) - first[same] >= min_words
+    at = np.flatnonzero(repeated | _among(anchors, whole) | _among(runs, single))
+    if not len(at):
+        return []
+    places = [m.span() for m in WORD.finditer(text)]
+    breaks = np.flatnonzero(np.diff(at) > min_words)
+    begins, ends = at[np.concatenate(([0], breaks + 1))], at[np.concatenate((breaks, [len(at) - 1]))]
+    return [_placed(text, places, a, b + min_words, min_words) for a, b in zip(begins.tolist(), ends.tolist())]
+
+
+def _placed(text: str, places: list[tuple[int, int]], begin: int, end: int, min_words: int) -> tuple[int, int]:
+    """Where words ``begin`` to ``end`` stand, without the few first words of a sentence that goes on differently."""
+    if end < len(places) and not SENTENCE_END.search(text, places[end - 1][0], places[end][0]):
+        for last in range(end - 1, max(end - CHANCE_WORDS, begin + min_words - 1), -1):
+            if SENTENCE_END.search(text, places[last - 1][0], places[last][0]):
+                end = last
+                break
+    return places[begin][0], places[end - 1][1]
 
 
 def cut_repeated_passages(
@@ -63,6 +108,10 @@ def cut_repeated_passages(
 ) -> DataFrame:
     """``doc_id, text, removed, n_removed`` for every row: the text without repeated passages, and where they stood.
 
+    Every passage of ``min_words`` words or more that a document with a smaller id holds is
+    cut, and so is one that came before in the same text. Words are what white space
+    separates, so a word that is joined to other text at a passage's edge stays. So do up to
+    three words at its end that begin a sentence which goes on differently.
     ``removed`` lists (start, end) in code points of the original text, end exclusive;
     ``n_removed`` is the characters cut. A NULL text counts as empty. Rows without id
     rank last and keep what only they share; rows that repeat an id count as one document.
@@ -72,14 +121,20 @@ def cut_repeated_passages(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
 
-    def hashed(rows: Rows) -> Rows:
+    def file_anchors(rows: Rows) -> Rows:
         for doc_id, text in rows:
-            for code in {code for _, _, n, code in units(text) if n >= UNIT_WORDS}:
+            for code, runs in zip(*(x.tolist() for x in anchored(*word_runs(text, min_words)))):
+                yield code, runs, doc_id
+
+    def list_runs(rows: Rows) -> Rows:
+        for doc_id, text, unsettled in rows:
+            runs, anchors = word_runs(text, min_words)
+            for code in np.unique(runs[_among(anchors, unsettled)]).tolist():
                 yield code, doc_id
 
     def cut(rows: Rows) -> Rows:
-        for doc_id, text, codes in rows:
-            spans = repeated_spans(text, frozenset(codes or ()), min_words)
+        for doc_id, text, whole, single in rows:
+            spans = repeated_spans(text, min_words, whole, single)
             kept, at = [], 0
             for start, end in spans:
                 kept.append(text[at:start])
@@ -88,11 +143,24 @@ def cut_repeated_passages(
             removed = [{"start": a, "end": b} for a, b in spans]
             yield None if doc_id == NO_ID else doc_id, "".join(kept), removed, sum(b - a for a, b in spans)
 
-    found = map_rows(own, hashed, "code long, doc_id long")
-    shared = found.groupBy("code").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeats = found.join(shared, "code").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
+    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    # Each step is stored, so no text is hashed twice for it and few sorts share a task's memory.
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    path = work_root(spark, "passages")
+    map_rows(own, file_anchors, "code long, runs long, doc_id long").write.parquet(path)
+    filed = spark.read.parquet(path)
+    shared = filed.groupBy("code").agg(*ends, (F.min("runs") == F.max("runs")).alias("alike")).where("first < last")
+    held = filed.select("code", "doc_id").join(shared, "code").groupBy("doc_id").agg(
+        F.collect_set(F.expr("CASE WHEN alike AND doc_id > first THEN code END")).alias("whole"),
+        F.collect_set(F.expr("CASE WHEN NOT alike THEN code END")).alias("unsettled"),
+    ).checkpoint()
+    unsettled = own.join(held.where("size(unsettled) > 0"), "doc_id").select("doc_id", "text", "unsettled")
+    listed = map_rows(unsettled, list_runs, "code long, doc_id long").checkpoint()
+    repeats = listed.join(listed.groupBy("code").agg(*ends).where("first < last"), "code").where("doc_id > first")
+    single = repeats.groupBy("doc_id").agg(F.collect_set("code").alias("single")).checkpoint()
     return map_rows(
-        own.join(repeats, "doc_id", "left").select("doc_id", "text", "codes"),
+        own.join(held.select("doc_id", "whole"), "doc_id", "left").join(single, "doc_id", "left").select("doc_id", "text", "whole", "single"),
         cut,
         "doc_id long, text string, removed array<struct<start:long,end:long>>, n_removed long",
     )
