@@ -22,6 +22,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"(?:\s|^)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+UNQUOTED_END = re.compile(r"=\s*[^\s\"'>]+/>\Z")  # the slash belongs to the attribute's value
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template svg math noframes xmp".split())
@@ -77,6 +78,8 @@ def parse(html: str) -> Node:
             node = _closed(node, tag)
         elif tag == "br":
             node.parts.append(" ")
+        elif tag in ("svg", "math") and token[3].endswith("/>") and not UNQUOTED_END.search(token[3]):
+            continue  # only these may close themselves
         elif tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else end
