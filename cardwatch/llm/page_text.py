@@ -39,6 +39,10 @@ SURROUNDING = re.compile(
     r"footer|masthead|share|sharing|social|related|recommended|toolbar|complementary|contentinfo|search|login|skip)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that tell of a layout, not of what the element is.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with|without)[_-][\w-]+", re.IGNORECASE)
+# What readers write can be longer than the article.
+REPLIES = re.compile(r"comment|respond|replies|disqus", re.IGNORECASE)
 # A start tag of the key closes an open element of the value, as browsers do.
 _BLOCKS = "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul"
 CLOSES = {tag: frozenset(["p"]) for tag in _BLOCKS.split()} | {
@@ -49,7 +53,7 @@ CLOSES = {tag: frozenset(["p"]) for tag in _BLOCKS.split()} | {
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum", "dropped")
+    __slots__ = ("tag", "parent", "children", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum", "dropped", "names")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
@@ -57,6 +61,7 @@ class Node:
         self.parts: list[str | Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
+        self.names = ""  # class, id and role, if they are those of surroundings
 
 
 def parse(html: str) -> Node:
@@ -87,9 +92,28 @@ def parse(html: str) -> Node:
             continue
         else:
             node = _opened(node, tag, token[3])
+    _drop_surroundings(root)
     return root
 
 
+def _drop_surroundings(root: Node) -> None:
+    """Drop elements named like surroundings, but not those around all articles or most of the text outside links."""
+    nodes = _in_order(root)
+    if not any(node.names for node in nodes):
+        return
+    plain, articles = {}, {}
+    for node in reversed(nodes):
+        own = 0 if node.tag == "a" else sum(len(x.strip()) for x in node.parts if isinstance(x, str))
+        inner = [child for child in node.children if not child.dropped]
+        plain[node] = 0 if node.tag == "a" else own + sum(plain[child] for child in inner)
+        articles[node] = (node.tag in ("article", "main") and not node.names) + sum(articles[child] for child in inner)
+    for node in nodes:
+        if node.names and not (node.tag in ("article", "main")):
+            around = articles[node] and articles[node] == articles[root]
+            most = 2 * plain[node] > plain[root] and not REPLIES.search(node.names)
+            node.dropped = not (around or most)
+
+
 def _add_text(node: Node, text: str) -> None:
     if not node.dropped:
         node.parts.append(text)
@@ -105,10 +129,10 @@ def _opened(node: Node, tag: str, attributes: str) -> Node:
     if tag in VOID:
         return node
     dropped = node.dropped or tag in DROPPED or (tag == "header" and not _within(node, "article"))
-    if not dropped and tag not in ("article", "main") and "=" in attributes:
-        names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))
-        dropped = bool(names and SURROUNDING.search(names))
     child = Node(tag, node, dropped)
+    if not dropped and "=" in attributes:
+        names = LAYOUT.sub("", " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)))
+        child.names = names if SURROUNDING.search(names) else ""
     node.children.append(child)
     node.parts.append(child)
     return child
