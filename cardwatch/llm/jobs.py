@@ -1,8 +1,8 @@
 """The operators of this package applied to the tables of a folder, each job a function ``(spark, folder) -> DataFrame``.
 
-``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and ``pages``
-(page_id, url, html) are Parquet tables of the folder. Every job reads its whole table
-and returns one row per document, page or piece.
+``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``pages``
+(page_id, url, html) and ``benchmark`` (item_id, text) are Parquet tables of the folder. Every job reads its whole table
+and returns one row per document, page, piece or search result.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.llm import (
+    adaptive_rules,
     exact_copies,
     example_packing,
+    lexical_search,
     multiset_hash,
     near_copies,
     page_text,
@@ -73,3 +75,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly equal documents, and the one of each group that stays."""
     return near_copies.find_near_copies(read_table(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to find leaks into the corpus."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules of their language and source."""
+    return adaptive_rules.judge_documents(read_table(spark, folder, "documents"))
