@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -50,24 +49,31 @@ def _count_terms(vocabulary: dict[bytes, int]):
 
 
 class Shard:
-    """Some documents with the impact of every query word in each, and the words' posting lists in blocks."""
+    """Some documents with the impact of every query word in each, and the words' posting lists in blocks.
 
-    def __init__(self, ids: list[int], impacts: np.ndarray) -> None:
-        self.ids, self.impacts = np.array(ids, np.int64), impacts
+    ``together`` has for each word those that some query holds beside it, itself included, in ascending order.
+    """
+
+    def __init__(self, ids: list[int], impacts: np.ndarray, together: dict[int, np.ndarray]) -> None:
+        self.ids, self.impacts, self.together = np.array(ids, np.int64), impacts, together
         self.greatest = impacts.max(axis=0)
         directions = np.random.default_rng(0).choice(np.float32([-1, 1]), (impacts.shape[1], DIRECTIONS))
         place = impacts.astype(np.float32) @ directions
         self.place = place / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-9)
-        self.blocks = cache(self._blocks)
+        self.known: dict[int, tuple[list[np.ndarray], np.ndarray]] = {}
+
+    def blocks(self, term: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The documents that hold ``term`` by likeness, and each block's greatest impact of the words together with it."""
+        if term not in self.known:
+            self.known[term] = self._blocks(np.flatnonzero(self.impacts[:, term]), self.together[term])
+        return self.known[term]
 
-    def _blocks(self, term: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """The documents that hold ``term`` by likeness, and each block's greatest impact of every word."""
-        docs = np.flatnonzero(self.impacts[:, term])
+    def _blocks(self, docs: np.ndarray, terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         nearest = (self.place[docs] @ self.place[docs[::BLOCK]].T).argmax(axis=1)
         order = np.argsort(nearest, kind="stable")
         starts = np.flatnonzero(np.diff(nearest[order], prepend=-1))
         docs = docs[order]
-        return np.split(docs, starts[1:]), np.maximum.reduceat(self.impacts[docs], starts, axis=0)
+        return np.split(docs, starts[1:]), np.maximum.reduceat(self.impacts[np.ix_(docs, terms)], starts, axis=0)
 
 
 class Best:
@@ -102,7 +108,7 @@ def search_shard(shard: Shard, query: Query, best: Best) -> int:
         if left[n] < best.needed():
             break
         blocks, summaries = shard.blocks(int(term))
-        bounds = summaries[:, terms[n:]] @ weights[n:]
+        bounds = summaries[:, np.searchsorted(shard.together[int(term)], terms[n:])] @ weights[n:]
         for at in np.argsort(-bounds):
             if bounds[at] < best.needed():
                 break
@@ -113,10 +119,21 @@ def search_shard(shard: Shard, query: Query, best: Best) -> int:
     return int(done.sum())
 
 
+def words_together(queries: list[Query]) -> dict[int, np.ndarray]:
+    """For each word, the words of all queries that hold it."""
+    found: dict[int, set[int]] = {}
+    for terms, _ in queries:
+        for term in terms.tolist():
+            found.setdefault(term, set()).update(terms.tolist())
+    return {term: np.array(sorted(others), np.int64) for term, others in found.items()}
+
+
 NO_ID = np.iinfo(np.int64).max
 
 
 def _search(queries: list[Query], n_terms: int, n_docs: int, n_words: int, size: int):
+    together = words_together(queries)
+
     def shards(rows: Rows) -> Iterator[Shard]:
         room = max(1, SHARD_BYTES // (4 * n_terms))
         ids, impacts = [], np.zeros((room, n_terms), np.int32)
@@ -126,10 +143,10 @@ def _search(queries: list[Query], n_terms: int, n_docs: int, n_words: int, size:
             impacts[len(ids), terms] = (1_000_000_000 * times) // (1000 * times + 12 * spread)
             ids.append(NO_ID if doc_id is None else doc_id)
             if len(ids) == room:
-                yield Shard(ids, impacts)
+                yield Shard(ids, impacts, together)
                 ids, impacts = [], np.zeros((room, n_terms), np.int32)
         if ids:
-            yield Shard(ids, impacts[: len(ids)])
+            yield Shard(ids, impacts[: len(ids)], together)
 
     def search(rows: Rows) -> Iterator[tuple]:
         found = [Best(size) for _ in queries]

@@ -71,9 +71,9 @@ def test_most_blocks_are_skipped():
     for doc in range(2000):
         impacts[doc, topic[doc] * 10 + rng.choice(10, 5, replace=False)] = rng.integers(500_000, 900_000, 5)
         impacts[doc, rng.integers(200, size=3)] = 100_000
-    shard = lexical_search.Shard(list(range(2000)), impacts)
-    best = lexical_search.Best(10)
     query = np.arange(40, 46), np.full(6, 3000)
+    shard = lexical_search.Shard(list(range(2000)), impacts, lexical_search.words_together([query]))
+    best = lexical_search.Best(10)
     scored = lexical_search.search_shard(shard, query, best)
     every = impacts[:, 40:46].astype(np.int64) @ query[1]
     assert best.scores.tolist() == sorted(every.tolist())[::-1][:10]
