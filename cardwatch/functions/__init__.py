@@ -12,7 +12,6 @@ from cardwatch.functions.expressions import (
     parse_amount,
     parse_timestamp,
     report_time,
-    same_values,
     strip_trailing_blanks,
 )
 
@@ -28,6 +27,5 @@ __all__ = [
     "parse_amount",
     "parse_timestamp",
     "report_time",
-    "same_values",
     "strip_trailing_blanks",
 ]

@@ -81,11 +81,6 @@ def differs(left: str, right: str, columns: Iterable[str]) -> Column:
     return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
-def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
-    """Negation of :func:`differs`."""
-    return ~differs(left, right, columns)
-
-
 def strip_trailing_blanks(c: str | Column) -> Column:
     """Card numbers are stored blank-padded in the dimension and bare in the feed."""
     return F.rtrim(_col(c))

@@ -215,6 +215,11 @@ def blacklisted_passport_rows(
     return _paid(paths, tx, profile).unionByName(_no_payment(paths, profile)).select(*CHAIN_COLUMNS)
 
 
+def cards_with_changes(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Cards (``card_key``) with a path of ``now`` that ``before`` lacks; both from :func:`dimension_paths`."""
+    return now.subtract(before).filter(F.col("card_key").isNotNull()).select("card_key").distinct()
+
+
 def fraud_events(
     clients: DataFrame,
     accounts: DataFrame,
@@ -222,6 +227,7 @@ def fraud_events(
     payments: DataFrame,
     blacklist: DataFrame,
     profile: _PaymentProfile | None = None,
+    complete_cards: DataFrame | None = None,
 ) -> DataFrame:
     """Both rules in one pass over the payments, with the columns that identify each event.
 
@@ -229,6 +235,8 @@ def fraud_events(
     are distinct over the chain columns (``client_id`` is the smallest of the
     clients sharing such a row); type-2 rows keep every repeat. ``profile``, from
     :func:`payment_profile` over the same payments, is computed when not given.
+    ``complete_cards`` (``card_key``) are the cards of which all payments are given, when
+    that isn't so for every card: only these can be told to have none.
     """
     paths = dimension_paths(clients, accounts, cards, blacklist)
     tx = _payments(payments)
@@ -237,7 +245,11 @@ def fraud_events(
     risky = _risky(paths, profile)
     paid = _paid(risky, tx, profile, _passport_rule() | _account_rule())
 
-    unpaid_listed = _no_payment(paths.filter(F.col("blacklisted")), profile)
+    listed = paths.filter(F.col("blacklisted"))
+    if complete_cards is not None:
+        told = listed.join(complete_cards, "card_key", "left_semi").select(*listed.columns)
+        listed = listed.filter(F.col("card_key").isNull()).unionByName(told)
+    unpaid_listed = _no_payment(listed, profile)
     type1_rows = paid.filter(_passport_rule()).unionByName(unpaid_listed)
     type1 = (
         type1_rows.groupBy(*CHAIN_COLUMNS)
@@ -293,6 +305,7 @@ def flagged_payments(
 __all__ = [
     "CHAIN_COLUMNS",
     "blacklisted_passport_rows",
+    "cards_with_changes",
     "chain",
     "dimension_paths",
     "expired_account_rows",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators import fraud
+from cardwatch.operators.joins import skew_safe_join
 from cardwatch.operators.transactions import PAYMENT, SUCCESS
 
 TYPE_DISTANT_CITIES = "3"
@@ -63,5 +64,5 @@ def amount_probing(facts: DataFrame, minutes: int = 20) -> DataFrame:
 def to_report(flagged: DataFrame, clients: DataFrame, accounts: DataFrame, cards: DataFrame, event_type: str) -> DataFrame:
     """Report rows, with their event's keys: one for each flagged payment and each path from its card to a client."""
     paths = fraud.dimension_paths(clients, accounts, cards).filter(F.col("card_key").isNotNull())
-    events = flagged.withColumnRenamed("card_num", "tx_card").join(paths, F.col("tx_card") == F.col("card_key"))
+    events = skew_safe_join(flagged.withColumnRenamed("card_num", "tx_card"), paths, "tx_card", "card_key")
     return fraud.to_report(events.withColumn("event_type", F.lit(event_type)), keep_keys=True)

@@ -68,6 +68,24 @@ def to_fact(raw: DataFrame) -> DataFrame:
     )
 
 
+def sort_out(raw: DataFrame) -> DataFrame:
+    """Every raw row as a fact row with the ``reason`` it is rejected for, NULL if it's accepted.
+
+    Rejected rows also keep their time and amount as stored (``transaction_date``,
+    ``amount``). One pass over the feed serves the fact and the quarantine, and each row is
+    parsed once, as in :func:`to_fact`.
+    """
+    parsed = F.struct(parse_timestamp("transaction_date").alias("trans_date"), parse_amount("amount").alias("amt"))
+    typed = raw.select(*_KEPT, F.col("transaction_date").alias("_date"), F.col("amount").alias("_amount"), F.inline(F.array(parsed)))
+    reason = F.when(F.col("trans_date").isNull(), "date").when(F.col("amt").isNull(), "amount")
+    return typed.select(
+        F.col("transaction_id").alias("trans_id"), "trans_date", "amt", *_KEPT[1:],
+        F.when(reason.isNotNull(), F.col("_date")).alias("transaction_date"),
+        F.when(reason.isNotNull(), F.col("_amount")).alias("amount"),
+        reason.alias("reason"),
+    )
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """The invalid rows, all fields as stored, with the reason they were rejected."""
     return raw.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())

@@ -6,6 +6,10 @@ everything it writes goes under its own attempt and only the final commit makes
 it visible (see :mod:`cardwatch.plans.warehouse`). A run with nothing new
 pending commits no fact or mart row and leaves dimensions and marks as they were.
 
+The report itself is incremental: a run that follows another report looks only at the
+payments loaded since, and at the history of cards whose client, account, card or
+blacklisting changed since. No other card can have an event that the mart lacks.
+
 :func:`backfill` replays pending days one run per business date, in date order.
 """
 
@@ -22,8 +26,9 @@ from pyspark.sql import functions as F
 from cardwatch.functions import file_date
 from cardwatch.operators import fraud, incremental, scd, snapshots, transactions
 from cardwatch.operators.blacklist import blacklisted_passports
-from cardwatch.plans.warehouse import FEED_ITEMS, Attempt, Warehouse
+from cardwatch.plans.warehouse import FEED_ITEMS, REPORT, WHOLE_TABLES, Attempt, Warehouse
 from cardwatch.schemas import ALL_DIMENSIONS, SOURCE_DIMENSIONS, TERMINALS, DimensionSpec
+from cardwatch.session import work_root
 from cardwatch.sinks.mart import only_new_events
 
 StepHook = Callable[[str], None]
@@ -101,14 +106,12 @@ def _with_file_dt(df: DataFrame) -> DataFrame:
 def load_facts(wh: Warehouse, at: Attempt, feeds: Feeds) -> None:
     """Write the feeds' transaction and blacklist files under the attempt.
 
-    Valid transaction rows go to the fact, invalid ones to the quarantine with
-    their reason; blacklist rows dated at their file's date go to the blacklist
-    fact.
+    One pass over the transaction rows writes valid ones to the fact and invalid ones, with
+    their reason, to the quarantine; blacklist rows dated at their file's date go to the
+    blacklist fact.
     """
-    tx = feeds.transactions
     _at_once(
-        lambda: wh.transactions.write(_with_file_dt(transactions.to_fact(tx)), at.attempt),
-        lambda: wh.tx_quarantine.write(_with_file_dt(transactions.quarantine(tx)), at.attempt),
+        lambda: wh.transactions.write(_with_file_dt(transactions.sort_out(feeds.transactions)), at.attempt),
         lambda: wh.blacklist.write(_day_dated(feeds.blacklist), at.attempt),
     )
 
@@ -125,8 +128,7 @@ def load_transaction_batch(wh: Warehouse, raw: DataFrame) -> None:
     """
     pending, names = _pending(raw, wh.consumed("transactions"))
     at = wh.begin()
-    wh.transactions.write(_with_file_dt(transactions.to_fact(pending)), at.attempt)
-    wh.tx_quarantine.write(_with_file_dt(transactions.quarantine(pending)), at.attempt)
+    wh.transactions.write(_with_file_dt(transactions.sort_out(pending)), at.attempt)
     wh.commit(at, [("transactions", n) for n in names], items=())
 
 
@@ -192,6 +194,26 @@ def report_rows(wh: Warehouse, at: Attempt, files: dict[str, dict]) -> DataFrame
     return fraud.fraud_report(dims["CLIENTS"], dims["ACCOUNTS"], dims["CARDS"], pays, listed, keep_keys=True)
 
 
+def changed_report_rows(wh: Warehouse, at: Attempt, files: dict[str, dict], reported: int) -> DataFrame:
+    """The rows of :func:`report_rows` that can be missing from the mart, given the commit ``reported`` that last reported.
+
+    These are rows of payments loaded since, and of cards whose path to a client changed
+    since or whose client was blacklisted. Other rows may be among them.
+    """
+    dims = [wh.dimension(s.table_name, at.attempt) for s in SOURCE_DIMENSIONS]
+    dims_before = [wh.dimension(s.table_name, wh.latest(s.table_name, reported)) for s in SOURCE_DIMENSIONS]
+    listed = blacklisted_passports(wh.blacklist_fact(at, files["blacklist"]))
+    listed_before = blacklisted_passports(wh.blacklist_fact(upto=reported))
+    # Stored, their size is known: as long as few cards changed, they are sent to the history's tasks, which is not shuffled.
+    kept = work_root(wh.spark, "changed-cards")
+    fraud.cards_with_changes(fraud.dimension_paths(*dims, listed), fraud.dimension_paths(*dims_before, listed_before)).write.parquet(kept)
+    changed = wh.spark.read.parquet(kept)
+    history = transactions.successful_payments(wh.transaction_fact(upto=reported))
+    recent = transactions.successful_payments(wh.transaction_fact(at, files["transactions"], after=reported))
+    payments = recent.unionByName(history.join(changed, history["card_num"] == changed["card_key"], "left_semi"))
+    return fraud.to_report(fraud.fraud_events(*dims, payments, listed, complete_cards=changed), keep_keys=True)
+
+
 def run_daily(
     wh: Warehouse,
     feeds: Feeds,
@@ -218,7 +240,11 @@ def run_daily(
     new_marks = sync_dimensions(wh, at, sources, pending.terminals)
     step("dimensions")
 
-    report = report_rows(wh, at, pending.listed())
+    reported = wh.last_report()
+    if mode == "new" and reported is not None:
+        report = changed_report_rows(wh, at, pending.listed(), reported)
+    else:
+        report = report_rows(wh, at, pending.listed())
     if mode == "new":
         report = only_new_events(report, wh.mart(with_keys=True))
     wh.write_mart(at, report)
@@ -228,7 +254,7 @@ def run_daily(
     wh.write_marks(at, marks)
     step("marks")
 
-    wh.commit(at, [(feed, name) for feed, names in pending.listed().items() for name in names])
+    wh.commit(at, [(feed, name) for feed, names in pending.listed().items() for name in names], (*WHOLE_TABLES, REPORT))
     step("commit")
     return at
 

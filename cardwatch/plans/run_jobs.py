@@ -157,13 +157,24 @@ def backfill_mart_growth(spark: SparkSession, root: str) -> DataFrame:
     return sizes.withColumn("mart_rows", F.expr("sum(n_appended) OVER (ORDER BY business_day)"))
 
 
+def load_from_nothing(wh: Warehouse, feeds: Feeds, sources: Sources) -> None:
+    """Empty every table of the warehouse, whatever it holds, then load all sources and files in one run."""
+    spark = wh.spark
+    kinds = {c: "timestamp_ntz" for spec in ALL_DIMENSIONS for c in spec.columns if c.endswith("_dt")}
+    kinds |= {"date_of_birth": "timestamp_ntz", "passport_valid_to": "timestamp_ntz", "valid_to": "timestamp_ntz"}
+    empty = {
+        spec.table_name: spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in spec.columns))
+        for spec in ALL_DIMENSIONS
+    }
+    marks = [("BANK", spec.table_name, None) for spec in ALL_DIMENSIONS]
+    wh.bootstrap(empty, spark.createDataFrame(marks, incremental.MARKS_SCHEMA), clear=True)
+    run_daily(wh, feeds, sources)
+
+
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
-    """A warehouse loaded from nothing: empty dimensions, NULL marks, then one run over all sources and files; its mart."""
+    """The mart of a warehouse that is emptied and loaded from nothing."""
     wh = Warehouse(spark, work_root(spark, "initial-load"))
-    empty = {spec.table_name: read_table(spark, root, DIM_TABLE[spec.table_name]).limit(0) for spec in ALL_DIMENSIONS}
-    marks = [("BANK", spec.table_name, None) for spec in ALL_DIMENSIONS]
-    wh.bootstrap(empty, spark.createDataFrame(marks, incremental.MARKS_SCHEMA))
-    run_daily(wh, feeds_of(spark, root), sources_of(spark, root))
+    load_from_nothing(wh, feeds_of(spark, root), sources_of(spark, root))
     return wh.mart().select(*REPORT_COLUMNS)
 
 

@@ -31,6 +31,7 @@ LOG_SCHEMA = T.StructType(
 )
 
 ROWS = "rows"  # the item under which a table of its own records its batches
+CLEARED = "cleared"  # the item of a commit before which nothing counts any more
 
 
 def new_attempt(seq: int) -> str:
@@ -99,18 +100,23 @@ class CommitLog:
     def entries(self) -> DataFrame:
         return self.spark.createDataFrame(self._read(), LOG_SCHEMA)
 
+    def _current(self, after: int | None = None, upto: int | None = None) -> list:
+        """The log's rows since everything was last cleared, of commits after one and up to another."""
+        cleared = max((seq for seq, _, item, _ in self._read() if item == CLEARED), default=-1)
+        first = cleared if after is None else max(cleared, after + 1)
+        return [r for r in self._read() if first <= r[0] and (upto is None or r[0] <= upto)]
+
     def commits(self) -> list[tuple[int, str]]:
-        """(seq, attempt) of every commit, in order."""
-        return sorted({(seq, attempt) for seq, attempt, _, _ in self._read()})
+        """(seq, attempt) of every commit that counts, in order."""
+        return sorted({(seq, attempt) for seq, attempt, _, _ in self._current()})
 
     def last(self) -> tuple[int, str | None]:
         commits = self.commits()
         return commits[-1] if commits else (-1, None)
 
-    def last_with(self, item: str) -> str | None:
-        """The attempt of the latest commit that recorded ``item`` (None if none did)."""
-        found = sorted((seq, attempt) for seq, attempt, it, batch in self._read() if it == item and batch is None)
-        return found[-1][1] if found else None
+    def last_with(self, item: str, upto: int | None = None) -> tuple[int, str] | None:
+        """(seq, attempt) of the latest commit (up to one) that recorded ``item``, None if none did."""
+        return max(((seq, attempt) for seq, attempt, it, batch in self._current(upto=upto) if it == item and batch is None), default=None)
 
     def commit(self, seq: int, attempt: str, batches: Iterable[tuple[str, str]] = (), items: Iterable[str] = ()) -> None:
         """Record the attempt as committed, with its (item, batch) pairs."""
@@ -119,10 +125,10 @@ class CommitLog:
         write_attempt(self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), f"{self.path}/c{seq:06d}-{attempt}")
         self._rows = known + rows
 
-    def attempts_of(self, item: str) -> dict[str, list[str]]:
-        """The batches of ``item`` by attempt, in the order of their commits."""
+    def attempts_of(self, item: str, after: int | None = None, upto: int | None = None) -> dict[str, list[str]]:
+        """The batches of ``item`` by attempt, in the order of their commits; of commits after one and up to another."""
         found: dict[str, list[str]] = {}
-        for _, attempt, of, batch in sorted(self._read(), key=lambda r: r[0]):
+        for _, attempt, of, batch in sorted(self._current(after, upto), key=lambda r: r[0]):
             if batch is not None and of == item:
                 found.setdefault(attempt, []).append(batch)
         return found
@@ -163,15 +169,20 @@ class BatchedTable:
 
     Appending a batch that is already there replaces it: readers see, for each
     batch, only the rows of its latest committed attempt. The data is
-    partitioned by attempt and by a business date, so readers prune by both.
+    partitioned by attempt and by a business date, so readers prune by both, and
+    by ``kind_col`` first if the schema has one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, batch_col: str = "file_name", date_col: str = "file_dt"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType,
+        batch_col: str = "file_name", date_col: str = "file_dt", kind_col: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.batch_col = batch_col
         self.date_col = date_col
+        self.partition_cols = (kind_col, date_col) if kind_col else (date_col,)
         self.log = CommitLog(spark, f"{self.path}/_commits")
 
     @property
@@ -180,7 +191,7 @@ class BatchedTable:
 
     def write(self, df: DataFrame, attempt: str) -> None:
         """Write rows (with ``date_col``) under an attempt; invisible until committed."""
-        write_attempt(df, f"{self.data_path}/attempt={attempt}", (self.date_col,))
+        write_attempt(df, f"{self.data_path}/attempt={attempt}", self.partition_cols)
 
     def append(self, df: DataFrame, batches: list[str] | None = None) -> str:
         """Write and commit the batches in ``df`` (a batch written before is replaced).

@@ -9,8 +9,6 @@ carrying the ``file_name`` it came from.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -33,19 +31,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-@dataclass
-class Inputs:
-    """Lazy access to the input tables of one folder."""
-
-    spark: SparkSession
-    root: str
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
-
-
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a feed table (rows of daily files) for parsing.
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
+from cardwatch.operators import patterns
 from cardwatch.operators.snapshots import terminal_versions
+from cardwatch.operators.transactions import to_fact
 from cardwatch.plans import expected_sql as sql
 from cardwatch.plans import run_jobs
+from cardwatch.sources.tables import read_table
 from tests.conftest import assert_same, rows_of, sf_root
 
 CASES = {
@@ -48,9 +52,42 @@ def test_terminal_versions_follow_the_snapshots(spark):
     ]
 
 
+def _payments(spark, rows):
+    """Made-up payments (id, time of day on 2 March 2026, amount, card, result, terminal)."""
+    typed = [(i, dt.datetime.fromisoformat(f"2026-03-02 {t}"), Decimal(a), c, "PAYMENT", result, place) for i, t, a, c, result, place in rows]
+    fields = "trans_id string, trans_date timestamp_ntz, amt decimal(18,2), card_num string, oper_type string, oper_result string, terminal string"
+    return spark.createDataFrame(typed, fields)
+
+
+def test_distant_cities_by_hand(spark):
+    paid = _payments(spark, [
+        ("a1", "10:30:00", 1, "A", "SUCCESS", "P1"), ("a2", "11:30:00", 1, "A", "SUCCESS", "P2"),  # exactly an hour, across a slot
+        ("a3", "12:30:01", 1, "A", "SUCCESS", "P1"),  # a second too late
+        ("b1", "09:00:00", 1, "B", "SUCCESS", "P1"), ("b2", "09:00:00", 1, "B", "SUCCESS", "P2"),  # at once: both
+        ("c1", "09:10:00", 1, "C", "SUCCESS", "P1"), ("c2", "09:20:00", 1, "C", "SUCCESS", "P3"),  # one city, written differently
+        ("d1", "09:10:00", 1, "D", "SUCCESS", "P1"), ("d2", "09:20:00", 1, "D", "SUCCESS", "P9"),  # unknown terminal
+    ])
+    terminals = spark.createDataFrame([("P1", "Omsk"), ("P2", "Tver"), ("P3", " OMSK")], "terminal_id string, terminal_city string")
+    assert {r.trans_id for r in patterns.distant_cities(paid, terminals).collect()} == {"a2", "b1", "b2"}
+
+
+def test_amount_probing_by_hand(spark):
+    tried = _payments(spark, [
+        ("a1", "10:19:59", 900, "A", "REJECT", "P1"), ("a2", "10:30:00", 500, "A", "REJECT", "P1"), ("a3", "10:39:59", 100, "A", "SUCCESS", "P1"),
+        ("b1", "10:19:59", 900, "B", "REJECT", "P1"), ("b2", "10:30:00", 500, "B", "REJECT", "P1"), ("b3", "10:40:00", 100, "B", "SUCCESS", "P1"),
+        ("c1", "10:00:00", 100, "C", "SUCCESS", "P1"), ("c2", "10:00:00", 900, "C", "REJECT", "P1"), ("c3", "10:00:00", 500, "C", "REJECT", "P1"),
+        ("d1", "10:00:00", 500, "D", "REJECT", "P1"), ("d2", "10:01:00", 900, "D", "REJECT", "P1"), ("d3", "10:02:00", 100, "D", "SUCCESS", "P1"),
+        ("e1", "10:00:00", 900, "E", "REJECT", "P1"), ("e2", "10:01:00", 500, "E", "REJECT", "P1"), ("e3", "10:02:00", 500, "E", "SUCCESS", "P1"),
+    ])
+    # A: exactly twenty minutes, over a slot's end. B: a second more. C: all at one time, larger first. D: rising. E: not smaller.
+    assert {r.trans_id for r in patterns.amount_probing(tried).collect()} == {"a3", "c1"}
+
+
 def test_only_complete_files_are_loaded(spark, small_root):
     rows = {r.file_name: r for r in run_jobs.load_complete_files(spark, small_root).collect()}
     assert any(not r.complete for r in rows.values()) and any(r.n_announced is None for r in rows.values())
     for r in rows.values():
         assert r.complete == (r.n_announced is None or r.n_received >= r.n_announced)
-        assert (r.n_loaded > 0) == (r.complete and r.n_received > 0)
+    accepted = read_table(spark, small_root, "transaction_files").transform(to_fact).groupBy("file_name").count()
+    accepted = {r.file_name: r["count"] for r in accepted.collect()}
+    assert all(r.n_loaded == (accepted.get(name, 0) if r.complete else 0) for name, r in rows.items())
