@@ -1,166 +1,149 @@
-"""Passages that repeat across documents, found by hashing every run of words.
-
-A passage is repeated if an earlier document holds the same ``min_words`` words in a row,
-wherever sentences begin; longer passages are made of overlapping runs. Comparing all runs
-of a corpus would be costly, so each run is filed under an anchor, the least hash among
-the shorter runs inside it. Equal runs have equal anchors, and neighbouring runs mostly
-share one. Only where an anchor is shared, but with different runs around it, are the runs
-themselves compared. What was cut is told by offsets into the original text.
+"""Lines and sentences that repeat across documents, found by hashing them.
+
+Every line and every longer sentence is a unit. Their digests are grouped over all
+documents, the earliest place of each stays, and the others are cut. A repeated passage
+seldom begins and ends with a unit, so each cut is then extended word by word for as long
+as the words around it are those around the earliest place. What was cut is told by
+offsets into the original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Iterator
+from zlib import crc32
 
-import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import Rows, map_rows
-from cardwatch.llm.near_copies import _mixed, _word_hashes
-from cardwatch.session import checkpoint_root, work_root
+from cardwatch.session import work_root
 
 WORD = re.compile(r"\S+")
-SENTENCE_END = re.compile(r"[.!?]+(?=\s)|\n")
-CHANCE_WORDS = 4  # fewer words than these at the start of a sentence may be alike by chance
+SENTENCE_ENDS = frozenset(".!?")
+LINE_WORDS = 3  # shorter lines and sentences are too often alike by chance
+SENTENCE_WORDS = 6
 NO_ID = 2**63 - 1
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
-def _least(codes: np.ndarray, n: int) -> np.ndarray:
-    """The minimum of every ``n`` neighbours."""
-    span = 1
-    while 2 * span <= n:
-        codes = np.minimum(codes[:-span], codes[span:])
-        span *= 2
-    return np.minimum(codes[: len(codes) - (n - span)], codes[n - span :])
-
-
-def word_runs(text: str, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``n`` words, regardless of case, and the anchor of each."""
-    words = text.lower().split()
-    if len(words) < n:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    codes = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * _powers(_BASE, len(codes)), dtype=np.uint64)))
-    shift = _powers(_INVERSE, len(codes))
-    short = max(1, 2 * n // 5)
-    runs, inner = (_mixed((sums[k:] - sums[:-k]) * shift[: len(codes) - k + 1]) for k in (n, short))
-    return runs.view(np.int64), _least(inner, n - short + 1).view(np.int64)
-
-
-def anchored(runs: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each anchor once, with the sum of its runs' hashes."""
-    if not len(runs):
-        return anchors, runs
-    order = np.argsort(anchors)
-    anchors = anchors[order]
-    first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
-    return anchors[first], np.add.reduceat(runs[order], first)
-
-
-def _among(codes: np.ndarray, wanted: Collection[int] | None) -> np.ndarray:
-    return np.isin(codes, np.array(wanted, np.int64)) if wanted else np.zeros(len(codes), bool)
 
+Range = tuple[int, int]  # of word numbers, end exclusive
+
+
+def units(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Each unit's range in the text's words, and its words in lower case."""
+    at = 0
+    for line in text.lower().split("\n"):
+        words = line.split()
+        ends = [i for i, word in enumerate(words, 1) if word[-1] in SENTENCE_ENDS]
+        if not ends or ends[-1] < len(words):
+            ends.append(len(words))
+        if len(words) >= LINE_WORDS:
+            yield at, at + len(words), words
+        if len(ends) > 1:
+            begin = 0
+            for end in ends:
+                if end - begin >= SENTENCE_WORDS:
+                    yield at + begin, at + end, words[begin:end]
+                begin = end
+        at += len(words)
+
+
+def merged(ranges: list[Range]) -> list[Range]:
+    """The ranges in order, those that touch as one."""
+    out: list[Range] = []
+    for begin, end in sorted(ranges):
+        if out and begin <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((begin, end))
+    return out
+
+
+def _hash_units(rows: Rows) -> Rows:
+    for doc_id, digest, text in rows:
+        for begin, end, words in units(text):
+            code = xxhash.xxh3_64_intdigest(" ".join(words).encode())
+            yield code - (1 << 63), doc_id, digest, begin, end
+
+
+def _surroundings(rows: Rows) -> Rows:
+    """For each edge of what is cut, and for both sides of each earliest unit, the words beyond, nearest first.
+
+    They reach to the far end of the next longer sentence, over any short ones.
+    """
+    for doc_id, digest, text, shared in rows:
+        codes = [crc32(word.encode()) - (1 << 31) for word in text.lower().split()]
+        long_ones = [(begin, end) for begin, end, words in units(text) if len(words) >= SENTENCE_WORDS]
+        stops = {1: sorted({end for _, end in long_ones} | {len(codes)}), -1: sorted({begin for begin, _ in long_ones} | {0}, reverse=True)}
+        cut = merged([(u["begin"], u["end"]) for u in shared if u["repeated"]])
+        edges = {1: {end for _, end in cut}, -1: {begin for begin, _ in cut}}
+        for side, own in stops.items():
+            place = 0
+            for unit in sorted(shared, key=lambda u: side * u["end" if side > 0 else "begin"]):
+                edge = unit["end" if side > 0 else "begin"]
+                while place < len(own) - 1 and side * own[place] <= side * edge:
+                    place += 1
+                beyond = codes[edge : own[place]] if side > 0 else codes[own[place] : edge][::-1]
+                if beyond and (not unit["repeated"] or edge in edges[side]):
+                    yield unit["code"], side, unit["repeated"], doc_id, digest, edge, beyond
+
+
+def _cut(rows: Rows) -> Rows:
+    for doc_id, text, ranges in rows:
+        kept, removed, at = [], [], 0
+        if ranges:
+            places = [m.span() for m in WORD.finditer(text)]
+            for begin, end in merged([(r["begin"], r["end"]) for r in ranges]):
+                start, stop = places[begin][0], places[end - 1][1]
+                kept.append(text[at:start])
+                removed.append({"start": start, "end": stop})
+                at = stop
+        kept.append(text[at:])
+        yield None if doc_id == NO_ID else doc_id, "".join(kept), removed, sum(r["end"] - r["start"] for r in removed)
 
-def repeated_spans(
-    text: str, min_words: int, whole: Collection[int] | None = None, single: Collection[int] | None = None
-) -> list[tuple[int, int]]:
-    """Passages made of runs that earlier documents hold, or that came before in this text.
 
-    ``whole`` are anchors all of whose runs are held by an earlier document, ``single`` are such runs.
-    """
-    runs, anchors = word_runs(text, min_words)
-    if not len(runs):
-        return []
-    _, first, same = np.unique(runs, return_index=True, return_inverse=True)
-    # Within a text, a run repeats only what ended before it.
-    repeated = np.arange(len(runs)) - first[same] >= min_words
-    at = np.flatnonzero(repeated | _among(anchors, whole) | _among(runs, single))
-    if not len(at):
-        return []
-    places = [m.span() for m in WORD.finditer(text)]
-    breaks = np.flatnonzero(np.diff(at) > min_words)
-    begins, ends = at[np.concatenate(([0], breaks + 1))], at[np.concatenate((breaks, [len(at) - 1]))]
-    return [_placed(text, places, a, b + min_words, min_words) for a, b in zip(begins.tolist(), ends.tolist())]
-
-
-def _placed(text: str, places: list[tuple[int, int]], begin: int, end: int, min_words: int) -> tuple[int, int]:
-    """Where words ``begin`` to ``end`` stand, without the few first words of a sentence that goes on differently."""
-    if end < len(places) and not SENTENCE_END.search(text, places[end - 1][0], places[end][0]):
-        for last in range(end - 1, max(end - CHANCE_WORDS, begin + min_words - 1), -1):
-            if SENTENCE_END.search(text, places[last - 1][0], places[last][0]):
-                end = last
-                break
-    return places[begin][0], places[end - 1][1]
-
-
-def cut_repeated_passages(
-    docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, text, removed, n_removed`` for every row: the text without repeated passages, and where they stood.
 
-    Every passage of ``min_words`` words or more that a document with a smaller id holds is
-    cut, and so is one that came before in the same text. Words are what white space
-    separates, so a word that is joined to other text at a passage's edge stays. So do up to
-    three words at its end that begin a sentence which goes on differently.
-    ``removed`` lists (start, end) in code points of the original text, end exclusive;
-    ``n_removed`` is the characters cut. A NULL text counts as empty. Rows without id
-    rank last and keep what only they share; rows that repeat an id count as one document.
-    """
-    own = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    )
-
-    def file_anchors(rows: Rows) -> Rows:
-        for doc_id, text in rows:
-            for code, runs in zip(*(x.tolist() for x in anchored(*word_runs(text, min_words)))):
-                yield code, runs, doc_id
-
-    def list_runs(rows: Rows) -> Rows:
-        for doc_id, text, unsettled in rows:
-            runs, anchors = word_runs(text, min_words)
-            for code in np.unique(runs[_among(anchors, unsettled)]).tolist():
-                yield code, doc_id
-
-    def cut(rows: Rows) -> Rows:
-        for doc_id, text, whole, single in rows:
-            spans = repeated_spans(text, min_words, whole, single)
-            kept, at = [], 0
-            for start, end in spans:
-                kept.append(text[at:start])
-                at = end
-            kept.append(text[at:])
-            removed = [{"start": a, "end": b} for a, b in spans]
-            yield None if doc_id == NO_ID else doc_id, "".join(kept), removed, sum(b - a for a, b in spans)
+    Lines of three words or more and sentences of six or more are cut where a document with
+    a smaller id holds them, or the same text further up, regardless of case and white
+    space; so are the words around them that stand there too. A passage without any such
+    line or sentence of its own is not found. ``removed`` lists (start, end) in code points
+    of the original text, end exclusive; ``n_removed`` is the characters cut.
 
-    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    # Each step is stored, so no text is hashed twice for it and few sorts share a task's memory.
+    A NULL text counts as empty. Rows without id rank last. Rows that repeat an id with
+    another text are documents of their own; rows equal in both are one, and all of them are cut alike.
+    """
     spark = docs.sparkSession
-    checkpoint_root(spark)
-    path = work_root(spark, "passages")
-    map_rows(own, file_anchors, "code long, runs long, doc_id long").write.parquet(path)
-    filed = spark.read.parquet(path)
-    shared = filed.groupBy("code").agg(*ends, (F.min("runs") == F.max("runs")).alias("alike")).where("first < last")
-    held = filed.select("code", "doc_id").join(shared, "code").groupBy("doc_id").agg(
-        F.collect_set(F.expr("CASE WHEN alike AND doc_id > first THEN code END")).alias("whole"),
-        F.collect_set(F.expr("CASE WHEN NOT alike THEN code END")).alias("unsettled"),
-    ).checkpoint()
-    unsettled = own.join(held.where("size(unsettled) > 0"), "doc_id").select("doc_id", "text", "unsettled")
-    listed = map_rows(unsettled, list_runs, "code long, doc_id long").checkpoint()
-    repeats = listed.join(listed.groupBy("code").agg(*ends).where("first < last"), "code").where("doc_id > first")
-    single = repeats.groupBy("doc_id").agg(F.collect_set("code").alias("single")).checkpoint()
+    stored = work_root(spark, "passages")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    own = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64(text).alias("digest"), text.alias("text"))
+    document = ["doc_id", "digest"]
+
+    map_rows(own, _hash_units, "code long, doc_id long, digest long, begin int, end int").write.parquet(f"{stored}/units")
+    found = spark.read.parquet(f"{stored}/units")
+    place = F.struct(*document, "begin")
+    # The greatest place differs from the least where a unit repeats; both are found before the shuffle, also of a very common unit.
+    first = found.groupBy("code").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("code", "first")
+    shared = found.join(first, "code").withColumn("repeated", place > F.col("first"))
+    shared.select("code", *document, "begin", "end", "repeated").write.parquet(f"{stored}/shared")
+    shared = spark.read.parquet(f"{stored}/shared")
+
+    by_document = shared.groupBy(*document).agg(F.collect_set(F.struct("code", "begin", "end", "repeated")).alias("shared"))
+    schema = "code long, side int, repeated boolean, doc_id long, digest long, edge int, beyond array<int>"
+    map_rows(own.join(by_document, document).select(*document, "text", "shared"), _surroundings, schema).write.parquet(f"{stored}/edges")
+    edges = spark.read.parquet(f"{stored}/edges")
+    earliest = edges.where("NOT repeated").groupBy("code", "side").agg(F.first("beyond").alias("there"))
+    differs = F.array_position(F.zip_with("beyond", "there", lambda a, b: a.eqNullSafe(b)), False)
+    alike = F.when(differs > 0, differs - 1).otherwise(F.size("beyond")).cast("int")
+    more = edges.where("repeated").join(earliest, ["code", "side"]).withColumn("alike", alike).where("alike > 0")
+    extended = more.select(
+        *document, F.expr("IF(side > 0, edge, edge - alike)").alias("begin"), F.expr("IF(side > 0, edge + alike, edge)").alias("end")
+    )
+    ranges = shared.where("repeated").select(*document, "begin", "end").unionByName(extended)
+    cut = ranges.groupBy(*document).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     return map_rows(
-        own.join(held.select("doc_id", "whole"), "doc_id", "left").join(single, "doc_id", "left").select("doc_id", "text", "whole", "single"),
-        cut,
+        own.join(cut, document, "left").select("doc_id", "text", "ranges"),
+        _cut,
         "doc_id long, text string, removed array<struct<start:long,end:long>>, n_removed long",
     )
