@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.batches import Rows, map_rows
 from cardwatch.llm.components import connected_components
-from cardwatch.session import checkpoint_root
+from cardwatch.session import checkpoint_root, work_root
 
 SHINGLE_WORDS = 5
 CHUNKS = 8
@@ -197,12 +197,16 @@ def _compare(own: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     nodes = members.groupBy("root", "node").agg(F.sum("n_shingles").alias("n_shingles"))
     sizes = nodes.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     placed = nodes.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    # All texts are shuffled once, to find those of candidates; both comparisons read these from storage.
+    stored = work_root(own.sparkSession, "candidates")
+    own.join(placed, own["doc_id"] == placed["node"]).drop("doc_id").write.parquet(stored)
+    texts = own.sparkSession.read.parquet(stored)
     other_blocks = F.explode(F.expr("filter(sequence(0L, blocks - 1), o -> o <> block)")).alias("block")
     no_part = F.lit(0).cast("long").alias("part")
-    roots = placed.where("node = root AND blocks > 1").select("root", other_blocks, no_part, "node")
-    near = _linked(own, placed.select("root", "block", no_part, "node").unionByName(roots), similarity).checkpoint()
+    roots = texts.where("node = root AND blocks > 1").select("root", other_blocks, no_part, "node", "text")
+    near = _linked(texts.select("root", "block", no_part, "node", "text").unionByName(roots), similarity).checkpoint()
 
-    divided = placed.where("blocks > 1")
+    divided = texts.where("blocks > 1")
     if divided.isEmpty():
         return near
     settled = near.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -210,16 +214,15 @@ def _compare(own: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     parts = rest.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     guests = rest.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node", F.lit("part")), "parts"))
     hosts = divided.join(parts, "root").withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
-    met = hosts.select("root", "block", "part", "node").unionByName(guests.select("root", other_blocks, "part", "node"))
-    return near.unionByName(_linked(own, met, similarity))
+    met = hosts.select("root", "block", "part", "node", "text").unionByName(guests.select("root", other_blocks, "part", "node", "text"))
+    return near.unionByName(_linked(met, similarity))
 
 
-def _linked(own: DataFrame, placed: DataFrame, similarity: int) -> DataFrame:
-    """(a, b) for each document a whose component within its ``root, block, part`` has a smaller id b."""
+def _linked(texts: DataFrame, similarity: int) -> DataFrame:
+    """(a, b) for each node a whose component within its ``root, block, part`` has a smaller id b."""
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        found = link_sets(group["doc_id"].tolist(), [shingles(t) for t in group["text"]], similarity)
+        found = link_sets(group["node"].tolist(), [shingles(t) for t in group["text"]], similarity)
         return pd.DataFrame([(a, b) for a, b in found if a != b], columns=["a", "b"]).astype("int64")
 
-    texts = own.join(placed, own["doc_id"] == placed["node"]).select("root", "block", "part", "doc_id", "text")
     return texts.groupBy("root", "block", "part").applyInPandas(link, "a long, b long")
