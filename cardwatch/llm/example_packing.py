@@ -21,7 +21,7 @@ from cardwatch.llm.batches import Rows, map_rows
 from cardwatch.llm.token_ids import WordEncoder, read_tokenizer
 
 END_OF_TEXT = 1
-WAITING = 96  # examples among which the next one is chosen
+WAITING = 96  # examples, at least, among which the next one is chosen
 
 
 @dataclass(frozen=True)
@@ -57,14 +57,17 @@ class Packer:
 
     def pack(self, examples: Iterator[Example]) -> Iterator[list[tuple[Example, int]]]:
         waiting: list[Example] = []
+        held = np.zeros(3)
         for example in examples:
             while self.cut and example.tokens >= self.longest:
                 yield [(example, self.longest)]
                 example = self._rest(example, self.longest)
             if example.tokens:
                 waiting.append(example)
-            if len(waiting) >= 2 * WAITING:
+                held += example.tokens, 1, example.loss_tokens
+            if len(waiting) >= 2 * WAITING and (held >= self.most).any():
                 yield from self._sequences(waiting, WAITING)
+                held = np.sum([(e.tokens, 1, e.loss_tokens) for e in waiting], axis=0, dtype=np.float64)
         yield from self._sequences(waiting, 0)
 
     @staticmethod
@@ -72,10 +75,10 @@ class Packer:
         return Example(example.key, example.tokens - taken, example.loss_tokens - taken, example.start + taken)
 
     def _sequences(self, waiting: list[Example], keep: int) -> Iterator[list[tuple[Example, int]]]:
-        """Pack until at most ``keep`` examples wait."""
+        """Pack until at most ``keep`` examples wait, or what waits can't fill a sequence any more."""
         demands = np.array([(e.tokens, 1, e.loss_tokens) for e in waiting], np.float64).reshape(-1, 3)
         free = np.ones(len(waiting), bool)
-        while (n := int(free.sum())) > keep:
+        while (n := int(free.sum())) > keep and (keep == 0 or (demands[free].sum(0) >= self.most).any()):
             left, chosen = self.most.copy(), []
             while True:
                 fits = free & (demands <= left).all(1)
@@ -132,9 +135,12 @@ def pack_examples(
     tokens_col: str = "tokens",
     loss_col: str = "loss_tokens",
     limits: Limits = Limits(),
+    keep_loss: bool = False,
 ) -> DataFrame:
     """Place whole examples, such as conversations with masked prompts: ``example_id, sequence_id, offset, length``.
 
+    With ``keep_loss``, ``loss_tokens`` follow.
+
     Every row comes back once. A NULL count is 0. An example that exceeds a limit by
     itself has a NULL sequence, and so has one without tokens.
     """
@@ -147,12 +153,12 @@ def pack_examples(
                 if 0 < tokens <= limits.tokens and loss <= limits.loss_tokens and limits.segments > 0:
                     yield Example(key, tokens, loss)
                 else:
-                    unplaced.append((key, None, None, tokens))
+                    unplaced.append((key, None, None, tokens, loss))
 
         for sequence_id, sequence in _numbered(Packer(limits, cut=False).pack(fitting())):
             offset = 0
             for example, length in sequence:
-                yield example.key, sequence_id, offset, length
+                yield example.key, sequence_id, offset, length, example.loss_tokens
                 offset += length
             yield from unplaced
             unplaced.clear()
@@ -161,7 +167,28 @@ def pack_examples(
     own = examples.select(
         F.col(id_col).cast("string"), *(F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in (tokens_col, loss_col))
     )
-    return map_rows(own, run, "example_id string, sequence_id long, offset long, length long")
+    placed = map_rows(own, run, "example_id string, sequence_id long, offset long, length long, loss_tokens long")
+    return placed if keep_loss else placed.drop("loss_tokens")
+
+
+def pack_conversations(spark: SparkSession, turns: DataFrame, tokenizer_path: str | None = None, limits: Limits = Limits()) -> DataFrame:
+    """Place whole conversations (conv_id, role, text) by :func:`pack_examples`: ``example_id, sequence_id, offset, length, loss_tokens``.
+
+    Each turn has its text's tokens and END_OF_TEXT; only those of the assistant bear loss.
+    NULL texts count as empty, and rows with a NULL conv_id form one conversation.
+    """
+    tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    def count(rows: Rows) -> Rows:
+        encoder = WordEncoder.shared(tokenizer.value)
+        for conv_id, role, text in rows:
+            tokens = len(encoder.encode(text)) // 4 + 1
+            yield conv_id, tokens, tokens if role == "assistant" else 0
+
+    own = turns.select(F.col("conv_id").cast("string"), "role", F.coalesce("text", F.lit("")))
+    counted = map_rows(own, count, "example_id string, tokens long, loss_tokens long")
+    examples = counted.groupBy("example_id").agg(F.sum("tokens").alias("tokens"), F.sum("loss_tokens").alias("loss_tokens"))
+    return pack_examples(examples, limits=limits, keep_loss=True)
 
 
 def pack_documents(
@@ -170,7 +197,7 @@ def pack_documents(
     tokenizer_path: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
-    limits: Limits = Limits(),
+    limits: Limits = Limits(segments=2048),
 ) -> DataFrame:
     """Tokenize documents and place every token in exactly one sequence.
 

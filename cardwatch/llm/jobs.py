@@ -72,6 +72,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return example_packing.pack_documents(spark, read_table(spark, folder, "documents"))
 
 
+def packed_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every conversation in sequences with limits on tokens, conversations and the assistant's tokens."""
+    limits = example_packing.Limits(tokens=2048, segments=8, loss_tokens=1024)
+    return example_packing.pack_conversations(spark, read_table(spark, folder, "conversations"), limits=limits)
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly equal documents, and the one of each group that stays."""
     return near_copies.find_near_copies(read_table(spark, folder, "documents"))

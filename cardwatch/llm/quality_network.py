@@ -66,16 +66,14 @@ class Network:
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability of good quality for each text."""
-        blocks, first = _blocks(texts)
-        maxima = self._respond(blocks).reshape(-1, STRETCH, FILTERS).max(1)
+        blocks, behind, first = _blocks(texts)
+        maxima = self._respond(blocks, behind).reshape(-1, STRETCH, FILTERS).max(1)
         return self._combine(_pooled(np.maximum(maxima + self.bias, 0), first))[1]
 
-    def _respond(self, blocks: np.ndarray) -> np.ndarray:
+    def _respond(self, blocks: np.ndarray, behind: np.ndarray) -> np.ndarray:
         """Responses of all filters to all chunks; a chunk is a block and the one behind it."""
         half = STRIDE * CHANNELS
-        responses = blocks @ self.filters[:half]
-        responses[:-1] += blocks[1:] @ self.filters[half:]
-        return responses
+        return blocks @ self.filters[:half] + behind @ self.filters[half:]
 
     def _combine(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.tanh(pooled @ self.hidden + self.hidden_bias)
@@ -83,8 +81,8 @@ class Network:
 
     def gradients(self, texts: list[bytes], labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
         """Gradients of the weighted log loss, through the chunks that gave the maxima."""
-        blocks, first = _blocks(texts)
-        responses = self._respond(blocks).reshape(-1, STRETCH, FILTERS)
+        blocks, behind, first = _blocks(texts)
+        responses = self._respond(blocks, behind).reshape(-1, STRETCH, FILTERS)
         at = responses.argmax(1)
         raw = np.take_along_axis(responses, at[:, None], 1)[:, 0] + self.bias
         maxima = np.maximum(raw, 0)
@@ -99,22 +97,26 @@ class Network:
         d_maxima += d_pooled[of, :FILTERS] * (maxima == pooled[of, :FILTERS])
         d_maxima *= raw > 0
         chunk = at + STRETCH * np.arange(len(at))[:, None]
-        following = np.minimum(chunk + 1, len(blocks) - 1)
-        inputs = np.concatenate([blocks[chunk], blocks[following]], 2)
+        inputs = np.concatenate([blocks[chunk], behind[chunk]], 2)
         return [
             np.einsum("sf,sfc->cf", d_maxima, inputs), d_maxima.sum(0), pooled.T @ d_hidden, d_hidden.sum(0),
             hidden.T @ d_out, d_out.sum(0),
         ]
 
 
-def _blocks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes as blocks of STRIDE bytes, each text padded to whole stretches; and each text's first stretch."""
+def _blocks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes as blocks of STRIDE bytes, each text padded to whole stretches; the block behind each; each text's first stretch.
+
+    Behind a text's last block is padding, so no chunk sees two texts.
+    """
     size = STRIDE * STRETCH
-    # A block of padding at least divides texts, so no chunk sees two of them.
     lengths = [(len(t) + STRIDE) // size + 1 for t in texts]
     data = b"".join([t.ljust(n * size, b"\0") for t, n in zip(texts, lengths)])
-    channels = BYTES[np.frombuffer(data, np.uint8)]
-    return channels.reshape(-1, STRIDE * CHANNELS), np.concatenate(([0], np.cumsum(lengths)[:-1]))
+    blocks = BYTES[np.frombuffer(data, np.uint8)].reshape(-1, STRIDE * CHANNELS)
+    ends = np.cumsum(lengths)
+    behind = np.roll(blocks, -1, axis=0)
+    behind[ends * STRETCH - 1] = 0
+    return blocks, behind, np.concatenate(([0], ends[:-1]))
 
 
 def _pooled(maxima: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -122,8 +124,10 @@ def _pooled(maxima: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.concatenate([np.maximum.reduceat(maxima, first), np.add.reduceat(maxima, first) / counts[:, None]], 1)
 
 
-def train(texts: list[bytes], labels: list[int], steps: int = 900, batch: int = 48, seed: int = 7) -> Network:
-    """Fit a network with Adam; good and bad texts are drawn equally often and weighted back to their shares."""
+def train(
+    texts: list[bytes], labels: list[int], steps: int = 900, batch: int = 48, seed: int = 7, excerpt_bytes: int = 4096
+) -> Network:
+    """Fit a network with Adam on excerpts of the texts of at most ``excerpt_bytes``; good and bad ones are drawn equally often."""
     network, rng = Network.untrained(seed), np.random.default_rng(seed)
     groups = [[t for t, label in zip(texts, labels) if label == kind] for kind in (0, 1)]
     if not all(groups):  # one kind only: its share is all that can be learned
@@ -133,7 +137,7 @@ def train(texts: list[bytes], labels: list[int], steps: int = 900, batch: int =
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in network.weights()]
     for step in range(1, steps + 1):
         chosen = [(groups[kind][i], kind) for kind in (0, 1) for i in rng.integers(len(groups[kind]), size=batch // 2)]
-        drawn = [_excerpt(t, rng) for t, _ in chosen]
+        drawn = [_excerpt(t, rng, excerpt_bytes) for t, _ in chosen]
         kinds = np.array([kind for _, kind in chosen], np.float32)
         rate = 0.01 * min(1.0, 2 * (1 - step / (steps + 1)))
         for w, g, (m, v) in zip(network.weights(), network.gradients(drawn, kinds, np.ones(len(kinds))), moments):
@@ -144,22 +148,26 @@ def train(texts: list[bytes], labels: list[int], steps: int = 900, batch: int =
     return network
 
 
-def _excerpt(text: bytes, rng: np.random.Generator) -> bytes:
+def _excerpt(text: bytes, rng: np.random.Generator, most: int) -> bytes:
     """A random part of a training text, from anywhere in it, so that lengths vary and long texts don't dominate."""
-    size = int(min(len(text), 2 ** rng.uniform(3, 12)))
+    size = int(min(len(text), 2 ** rng.uniform(3, np.log2(most))))
     start = int(rng.integers(len(text) - size + 1))
     return text[start : start + size]
 
 
-def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> Network:
+def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_chars: int = 50_000) -> Network:
     """Train on at most ``max_rows`` labelled documents, the ones with the smallest hashed ids.
 
+    Of a text longer than ``max_chars``, a part of that length is learned from, taken from a
+    place that its id decides. So what the driver gathers has a bound.
     Documents whose ``crc32(doc_id) % 5`` is 0 are held out and never learned from.
     """
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL AND crc32(string(doc_id)) % 5 != 0")
     chosen = known.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality").collect()
+    text = F.coalesce("text", F.lit(""))
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - max_chars, F.lit(0)) + 1).cast("int") + 1
+    rows = texts.select("doc_id", F.substring(text, start, max_chars).alias("text"), "quality").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text, r.quality))
     return train([r.text.encode() for r in rows], [int(r.quality) for r in rows])
 
@@ -168,6 +176,7 @@ def score_documents(docs: DataFrame, network: Network, threshold: float = 0.3) -
     """``doc_id, held_out, score, predicted`` for every row of ``docs``, from the whole text alone.
 
     NULL texts count as empty; an empty text gets the score of a document without content.
+    Repeated rows are scored alike, each on its own: a score depends on nothing but the text.
     """
 
     def run(rows: Rows) -> Rows:

@@ -8,6 +8,7 @@ both, and the bytes it still needs for a candidate are its novelty.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from hashlib import sha256
 
 import zstandard
@@ -28,8 +29,9 @@ KINDS = ("assign", "access", "hex", "novel")
 SENSITIVE = re.compile(r"(?i:passw|passphrase|secret|token|credential|bearer|authorization|private|signature|api.?key|access.?key)", re.ASCII)
 # Every match of SENSITIVE and of ASSIGN holds one of these, so a text without them needs neither slow pattern.
 HINTS = ("passw", "passphrase", "secret", "token", "credential", "bearer", "authorization", "private", "signature", "api", "access")
-CANDIDATE = re.compile(r"(?=[^\s\"']*[0-9])(?=[^\s\"']*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-REACH = 80  # characters after a sensitive word in which a candidate may start
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
+REACH = 80  # characters between a sensitive word and a candidate on either side of it
 AROUND = 400  # characters on either side that prime the compressor
 
 # What code and prose around secrets is usually made of; none of it is novel.
@@ -74,20 +76,30 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+class _Stretches:
+    """Stretches of a text, given by ascending start, that can be asked in ascending order whether one meets another."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]) -> None:
+        self.spans = iter(spans)
+        self.next, self.reach = next(self.spans, None), -1  # the first one not begun yet, and how far the others reach
+
+    def meet(self, start: int, end: int) -> bool:
+        while self.next and self.next[0] < end:
+            self.reach = max(self.reach, self.next[1])
+            self.next = next(self.spans, None)
+        return start < self.reach
+
+
 def novel_spans(text: str, known: list[tuple[int, int, int]], min_novelty: float) -> list[tuple[int, int, int]]:
     """Random-looking strings near a sensitive word that no known form covers."""
-    found = set()
     if not hinted(text):
         return []
-    for word in SENSITIVE.finditer(text):
-        # The bound keeps a word before an endless string from copying the rest of the text.
-        for m in CANDIDATE.finditer(text, word.end()):
-            if m.start() > word.end() + REACH:
-                break
-            found.add(m.span())
+    near = _Stretches((word.start() - REACH, word.end() + REACH) for word in SENSITIVE.finditer(text))
+    covered = _Stretches((start, end) for start, _, end in known)
     out = []
-    for start, end in sorted(found):
-        if any(start < e and s < end for s, _, e in known):
+    for candidate in CANDIDATE.finditer(text):
+        start, end = candidate.span()
+        if not near.meet(start, end) or covered.meet(start, end) or not (DIGIT.search(text, start, end) and LETTER.search(text, start, end)):
             continue
         if novelty(text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND]) >= min_novelty:
             out.append((start, 3, end))
@@ -105,7 +117,8 @@ def find_secrets(
 
     ``spans`` lists all findings as ``kind:start:end`` in code points, by start and
     then kind; ``base_sha256`` digests the same list without the novel ones. A NULL
-    text counts as empty and has no findings. Whole texts are scanned.
+    text counts as empty and has no findings. Whole texts are scanned, in time that grows
+    with their length. Repeated rows are scanned each on its own.
     """
 
     def scan(rows: Rows) -> Rows:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -29,6 +30,31 @@ def test_encoder_agrees_with_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _ids(text)[:-1]
 
 
+@pytest.mark.parametrize("size", [1, 3, 9, 40])
+def test_short_documents_fill_their_sequences(size):
+    limits = example_packing.Limits(segments=2048)
+    examples = (example_packing.Example(i, size, size) for i in range(20_000 // size))
+    sequences = [sum(n for _, n in s) for s in example_packing.Packer(limits, cut=True).pack(examples)]
+    assert sum(sequences) == 20_000 // size * size
+    assert all(n == 2048 or n & (n - 1) == 0 for n in sequences)
+
+
+def test_each_limit_binds_for_some_conversations(spark):
+    # Made-up turns: many short chats, some long questions, some long answers.
+    turns = [(i, role, "word " * n) for i in range(300) for role, n in (("user", (1, 150, 5)[i % 3]), ("assistant", (2, 5, 120)[i % 3]))]
+    turns += [(None, "user", None), (999, "assistant", "word " * 2000)]
+    limits = example_packing.Limits(tokens=600, segments=6, loss_tokens=300)
+    found = example_packing.pack_conversations(spark, spark.createDataFrame(turns, "conv_id long, role string, text string"), limits=limits).collect()
+    assert len(found) == 302 and [r.example_id for r in found if r.sequence_id is None] == ["999"]
+    sequences = {}
+    for r in found:
+        if r.sequence_id is not None:
+            sequences.setdefault(r.sequence_id, []).append(r)
+    totals = [(sum(r.length for r in s), len(s), sum(r.loss_tokens for r in s)) for s in sequences.values()]
+    assert all(t <= 600 and n <= 6 and loss <= 300 for t, n, loss in totals)
+    assert any(n == 6 for _, n, _ in totals) and any(t > 550 for t, _, _ in totals) and any(loss > 240 for *_, loss in totals)
+
+
 def test_documents_are_packed_without_loss_or_gaps(spark):
     rows = example_packing.pack_documents(spark, documents(spark, TEXTS)).collect()
     texts, pieces, sequences = dict(TEXTS), {}, {}
