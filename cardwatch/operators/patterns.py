@@ -17,6 +17,7 @@ from cardwatch.operators.transactions import PAYMENT, SUCCESS
 TYPE_DISTANT_CITIES = "3"
 TYPE_AMOUNT_PROBING = "4"
 REJECT = "REJECT"
+SKETCH_SIZE = 1000
 
 
 def _slotted(payments: DataFrame, seconds: int) -> DataFrame:
@@ -61,6 +62,30 @@ def amount_probing(facts: DataFrame, minutes: int = 20) -> DataFrame:
     return seen.filter(probing & ~F.col("past")).select("trans_id", "trans_date", "card_num")
 
 
+def unusual_amounts(payments: DataFrame, times: int = 10, least_payments: int = 10) -> DataFrame:
+    """Payments of more than ``times`` the usual amount of their card: ``trans_id, trans_date, card_num, amt, usual_amt``.
+
+    The usual amount on a day is the median of all payments on earlier days, once there are
+    ``least_payments``. Redelivered payments count once; those without card are ignored.
+
+    Each day of a card is summarised in a quantile sketch, and a day's past is the merged
+    sketches before it. So no payment is read again for later days, and a card with a large
+    share of all payments is no more than a few rows a day. Up to SKETCH_SIZE payments the
+    median is exact, beyond that right to within about 0.3 % of the ranks.
+    """
+    paid = payments.filter(F.col("card_num").isNotNull()).select("trans_id", "trans_date", "card_num", "amt").distinct()
+    paid = paid.withColumn("day", F.col("trans_date").cast("date"))
+    days = paid.groupBy("card_num", "day").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double(F.col("amt").cast("double"), SKETCH_SIZE).alias("amounts")
+    )
+    earlier = Window.partitionBy("card_num").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    past = days.select("card_num", "day", F.sum("n").over(earlier).alias("n"), F.kll_merge_agg_double("amounts", SKETCH_SIZE).over(earlier).alias("amounts"))
+    usual = past.filter(F.col("n") >= least_payments).select("card_num", "day", F.kll_sketch_get_quantile_double("amounts", F.lit(0.5)).alias("usual_amt"))
+    # As a decimal, ten times the usual amount is exact.
+    high = F.col("amt") > F.col("usual_amt").cast("decimal(18,2)") * times
+    return paid.join(usual, ["card_num", "day"]).filter(high).select("trans_id", "trans_date", "card_num", "amt", "usual_amt")
+
+
 def to_report(flagged: DataFrame, clients: DataFrame, accounts: DataFrame, cards: DataFrame, event_type: str) -> DataFrame:
     """Report rows, with their event's keys: one for each flagged payment and each path from its card to a client."""
     paths = fraud.dimension_paths(clients, accounts, cards).filter(F.col("card_key").isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import file_date
+from cardwatch.operators.joins import skew_safe_join
 
 
 def stamp_snapshot(files: DataFrame) -> DataFrame:
@@ -136,3 +137,15 @@ def terminal_versions(files: DataFrame, start: DataFrame) -> DataFrame:
         F.col("day").alias("valid_from"),
         "valid_to",
     )
+
+
+def terminals_at_payment(payments: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each payment with the version of its terminal that was valid then: ``trans_id, trans_date, terminal, version, terminal_city, terminal_address``.
+
+    ``versions`` are those of :func:`terminal_versions`. A version is valid from its first
+    moment until just before its last. Where none is, the last three are NULL.
+    """
+    paid = payments.select("trans_id", "trans_date", "terminal")
+    then = (F.col("valid_from") <= F.col("trans_date")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("trans_date")))
+    found = skew_safe_join(paid, versions, "terminal", "terminal_id", "left", then)
+    return found.select("trans_id", "trans_date", "terminal", F.col("version").cast("long").alias("version"), "terminal_city", "terminal_address")

@@ -586,3 +586,17 @@ WITH tried AS (
   AND trans_date - t2 <= INTERVAL 20 MINUTE
 )
 {_PATTERN_REPORT}"""
+
+# With the least and the greatest value that count as the usual amount: within a hundredth of the median's rank.
+UNUSUAL_AMOUNTS = (
+    _with(_FACT)
+    + """, paid AS (
+  SELECT DISTINCT trans_id, trans_date, card_num, amt, CAST(trans_date AS DATE) AS day FROM payments WHERE card_num IS NOT NULL
+), usual AS (
+  SELECT d.card_num, d.day, quantile_disc(p.amt, 0.49) AS least, quantile_disc(p.amt, 0.51) AS greatest
+  FROM (SELECT DISTINCT card_num, day FROM paid) d JOIN paid p ON p.card_num = d.card_num AND p.day < d.day
+  GROUP BY ALL HAVING count(*) >= 10
+)
+SELECT trans_id, trans_date, card_num, paid.amt, least, greatest
+FROM paid JOIN usual USING (card_num, day) WHERE paid.amt > 10 * least"""
+)

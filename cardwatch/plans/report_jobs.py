@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import fraud
+from cardwatch.operators import fraud, patterns, snapshots
 from cardwatch.operators.blacklist import blacklisted_passports
 from cardwatch.operators.joins import skew_safe_join
-from cardwatch.plans.feed_jobs import blacklist_fact, payments
+from cardwatch.plans.feed_jobs import blacklist_fact, payments, terminal_history
 from cardwatch.schemas import REPORT_COLUMNS
 from cardwatch.sources.tables import read_feed, read_table
 
@@ -236,3 +236,13 @@ def blacklist_unknown_passports(spark: SparkSession, root: str) -> DataFrame:
     squeezed = clients.select(F.regexp_replace("passport_num", " ", "").alias("_sq")).distinct()
     tagged = unknown.join(squeezed, F.regexp_replace(unknown["passport_num"], " ", "") == squeezed["_sq"], "left")
     return tagged.select("passport_num", F.col("_sq").isNotNull().alias("matches_without_blanks"))
+
+
+def payment_terminal_version(spark: SparkSession, root: str) -> DataFrame:
+    """Every successful payment with the city and address that its terminal had at that time."""
+    return snapshots.terminals_at_payment(payments(spark, root), terminal_history(spark, root))
+
+
+def unusual_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Successful payments far above what their card usually pays."""
+    return patterns.unusual_amounts(payments(spark, root))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from cardwatch.operators import patterns
-from cardwatch.operators.snapshots import terminal_versions
+from cardwatch.operators.snapshots import terminal_versions, terminals_at_payment
 from cardwatch.operators.transactions import to_fact
 from cardwatch.plans import expected_sql as sql
-from cardwatch.plans import run_jobs
+from cardwatch.plans import feed_jobs, report_jobs, run_jobs
 from cardwatch.sources.tables import read_table
-from tests.conftest import assert_same, rows_of, sf_root
+from tests.conftest import assert_same, rows_of, sf_root, sql_rows
 
 CASES = {
     "fraud_distant_cities": (run_jobs.fraud_distant_cities, sql.FRAUD_DISTANT_CITIES),
@@ -52,6 +53,59 @@ def test_terminal_versions_follow_the_snapshots(spark):
     ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_payments_get_the_terminal_version_of_their_time(spark, scale):
+    """Brute force: every version of the payment's terminal is tried."""
+    root = sf_root(scale)
+    versions = {}
+    for v in feed_jobs.terminal_history(spark, root).collect():
+        versions.setdefault(v.terminal_id, []).append(v)
+    want = Counter()
+    for p in feed_jobs.payments(spark, root).collect():
+        fits = [v for v in versions.get(p.terminal, []) if v.valid_from <= p.trans_date and (v.valid_to is None or p.trans_date < v.valid_to)]
+        assert len(fits) <= 1
+        found = (fits[0].version, fits[0].terminal_city, fits[0].terminal_address) if fits else (None, None, None)
+        want[p.trans_id, p.trans_date, p.terminal, *found] += 1
+    got = rows_of(report_jobs.payment_terminal_version(spark, root))
+    assert got == want and len({row[3] for row in got}) >= 2
+
+
+def test_a_payment_at_the_moment_of_a_change_gets_the_new_version(spark):
+    day = lambda n: dt.datetime(2026, 3, n)
+    versions = spark.createDataFrame(
+        [("P1", 1, "Omsk", "x", day(1), day(2)), ("P1", 2, None, "y", day(2), day(4))],
+        "terminal_id string, version long, terminal_city string, terminal_address string, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    )
+    times = [day(1) - dt.timedelta(seconds=1), day(1), day(2), day(3), day(4)]
+    paid = spark.createDataFrame([(str(i), t, "P1") for i, t in enumerate(times)] + [("5", day(3), None)], "trans_id string, trans_date timestamp_ntz, terminal string")
+    found = {r.trans_id: (r.version, r.terminal_address) for r in terminals_at_payment(paid, versions).collect()}
+    assert found == {"0": (None, None), "1": (1, "x"), "2": (2, "y"), "3": (2, "y"), "4": (None, None), "5": (None, None)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_unusual_amounts_match_sql(spark, scale):
+    allowed = {row[:4]: row[4:] for row in sql_rows(sf_root(scale), sql.UNUSUAL_AMOUNTS)}
+    found = rows_of(report_jobs.unusual_amounts(spark, sf_root(scale)))
+    assert set(found.values()) == {1} and {row[:4] for row in found} <= set(allowed)
+    assert {row for row, (_, greatest) in allowed.items() if row[3] > 10 * greatest} <= {row[:4] for row in found}
+    assert all(float(allowed[row[:4]][0]) <= row[4] <= float(allowed[row[:4]][1]) for row in found)
+
+
+def test_usual_amounts_of_a_busy_card_are_near_its_median(spark):
+    """A card with far more payments than a sketch keeps: the ranks of what it gives are within a hundredth."""
+    paid = spark.range(60_000).selectExpr(
+        "string(id) trans_id", "timestamp_ntz'2026-03-01' + make_dt_interval(int(id % 30)) trans_date", "'A' card_num",
+        "CAST(pmod(xxhash64(id), 100000) / 100 + 1 AS decimal(18,2)) amt",
+    )
+    high = paid.selectExpr("concat('h', day(trans_date)) trans_id", "trans_date", "card_num", "CAST(99999 AS decimal(18,2)) amt").distinct()
+    found = patterns.unusual_amounts(paid.unionByName(high).unionByName(high)).collect()
+    assert {r.trans_id for r in found} == {f"h{n}" for n in range(2, 31)}
+    amounts = sorted((r.trans_date, float(r.amt)) for r in paid.collect())
+    for r in found:
+        earlier = [a for t, a in amounts if t < r.trans_date]
+        assert sum(a <= r.usual_amt for a in earlier) >= 0.49 * len(earlier) <= sum(a >= r.usual_amt for a in earlier)
+
+
 def _payments(spark, rows):
     """Made-up payments (id, time of day on 2 March 2026, amount, card, result, terminal)."""
     typed = [(i, dt.datetime.fromisoformat(f"2026-03-02 {t}"), Decimal(a), c, "PAYMENT", result, place) for i, t, a, c, result, place in rows]
