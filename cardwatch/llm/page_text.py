@@ -128,7 +128,7 @@ def _opened(node: Node, tag: str, attributes: str) -> Node:
             node = above = above.parent
     if tag in VOID:
         return node
-    dropped = node.dropped or tag in DROPPED or (tag == "header" and not _within(node, "article"))
+    dropped = node.dropped or tag in DROPPED or (tag == "header" and not _within(node, "article", "main"))
     child = Node(tag, node, dropped)
     if not dropped and "=" in attributes:
         names = LAYOUT.sub("", " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes)))
@@ -149,9 +149,9 @@ def _closed(node: Node, tag: str) -> Node:
     return node
 
 
-def _within(node: Node | None, tag: str) -> bool:
+def _within(node: Node | None, *tags: str) -> bool:
     while node is not None:
-        if node.tag == tag:
+        if node.tag in tags:
             return True
         node = node.parent
     return False
@@ -191,22 +191,29 @@ def _measure(nodes: list[Node]) -> None:
             node.parent.sum += node.density
 
 
-def main_element(nodes: list[Node]) -> Node:
-    """The element with the largest density sum among those that reach the threshold."""
+def main_elements(nodes: list[Node]) -> list[Node]:
+    """The element with the largest density sum among those that reach the threshold, or the article it belongs to.
+
+    Without a tag that tells the article, sections beside that element belong to it too if
+    they reach the threshold, and so do their own elements together.
+    """
     densest = max(nodes, key=lambda n: n.density)
     threshold, node = densest.density, densest
     while node is not None:
         threshold, node = min(threshold, node.density), node.parent
     best = max((n for n in nodes if n.density >= threshold), key=lambda n: n.sum, default=nodes[0])
     # A long section can outweigh the article it belongs to; the article is what is asked for.
-    outer, node = best, best
+    outer, node = None, best
     while node is not None:
         if node.tag in ("article", "main"):
             outer = node
             if node.tag == "article":
                 break
         node = node.parent
-    return outer
+    if outer is not None or best.parent is None:
+        return [outer or best]
+    beside = [n for n in best.parent.children if not n.dropped and n.tag == best.tag]
+    return [n for n in beside if n is best or min(n.density, n.sum) >= max(threshold, 1e-9)]
 
 
 def _text_of(node: Node) -> str:
@@ -228,11 +235,14 @@ def extract(html: str) -> str:
     """The main text: blocks in page order, white space as single spaces; empty if the page has none."""
     nodes = _in_order(parse(html))
     _measure(nodes)
-    return _text_of(main_element(nodes))
+    return " ".join(filter(None, map(_text_of, main_elements(nodes))))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``page_id, url, text, n_chars`` for every row of ``pages``; a NULL or empty page has the empty text."""
+    """``page_id, url, text, n_chars`` for every row of ``pages``; a NULL or empty page has the empty text.
+
+    Repeated rows are extracted alike, each on its own.
+    """
 
     def run(rows: Rows) -> Rows:
         for page_id, url, html in rows:
