@@ -1,6 +1,7 @@
 """An order of documents in which every source keeps its target weight (Pfair scheduling).
 
-Each source's documents are dealt into blocks. Of a source with weight w, block j may
+Each source's documents stand in a row, by their hashed ids, that is cut into blocks of
+equally many characters. Of a source with weight w, block j may
 start at slot floor(j / w) and has to be placed before slot ceil((j + 1) / w); taking the
 eligible block with the earliest deadline at each slot meets all deadlines, so at any
 point each source is less than one block from its share. When a source has no blocks
@@ -16,12 +17,13 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PERIOD = 1024
 BLOCK_CHARS = 1 << 16
+BUCKET_BLOCKS = 16  # blocks' worth of text over which one task adds up lengths
 
 _PHASE = "array<struct<first:long,until:long,base:long,quota:long,period:long,slots:array<long>>>"
 
@@ -89,28 +91,51 @@ def _place(
     block_chars: int,
     id_col: str,
 ) -> DataFrame:
-    """The rows of ``docs`` as ``mix_row``, each with its block, slot, release and deadline."""
+    """The rows of ``docs`` as ``mix_row``, each with its block, slot, release and deadline.
+
+    A document's block follows from the characters of its source before it. Sources are
+    divided into buckets by hashed ids: the buckets' totals are added up first, then the
+    lengths within each, so a source with a large share of all text is spread over many tasks.
+    """
     # A leading mark tells the source NULL from an empty name.
     name = F.when(F.col("source").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), F.col("source")))
-    chars = F.sum(F.length(F.coalesce("text", F.lit(""))).cast("long") + 1)
-    sizes = {r.name: r.chars for r in docs.groupBy(name.alias("name")).agg(chars.alias("chars")).collect()}
+    text = F.coalesce("text", F.lit(""))
+    chars = F.length(text).cast("long") + 1
+    sizes = {r.name: r.chars for r in docs.groupBy(name.alias("name")).agg(F.sum(chars).alias("chars")).collect()}
     if weights is None:
         target = {s: n**0.5 for s, n in sizes.items()}
     else:
         given = {"-" if s is None else f"+{s}": float(w) for s, w in weights.items()}
         target = {s: max(0.0, given.get(s, 0.0)) for s in sizes}
-    blocks = {s: max(1, round(n / block_chars)) for s, n in sizes.items()}
+    blocks = {s: -(-n // block_chars) for s, n in sizes.items()}
     weighed = phases({s: n for s, n in blocks.items() if target[s] > 0}, target)
     start = sum(n for s, n in blocks.items() if target[s] > 0)
     for s, parts in phases({s: n for s, n in blocks.items() if target[s] == 0}, blocks).items():
         weighed[s] = [(a, b, base + start, *rest) for a, b, base, *rest in parts]
-    schema = T.StructType.fromDDL(f"mix_name string, mix_blocks long, mix_phases {_PHASE}")
-    schedule = spark.createDataFrame([(s, blocks[s], parts) for s, parts in weighed.items()], schema)
-
+    schema = T.StructType.fromDDL(f"mix_name string, mix_phases {_PHASE}")
+    schedule = spark.createDataFrame(list(weighed.items()), schema)
+    buckets = spark.createDataFrame([(s, -(-n // BUCKET_BLOCKS)) for s, n in blocks.items()], "mix_name string, mix_buckets long")
+
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("mix_row")
+    order = ("mix_hash", "mix_id", "mix_text")
+    dealt = (
+        docs.select(
+            row, name.alias("mix_name"), F.col(id_col).alias("mix_id"), chars.alias("mix_chars"),
+            F.xxhash64(id_col).alias("mix_hash"), F.xxhash64(text).alias("mix_text"),
+        )
+        .join(F.broadcast(buckets), "mix_name")  # one row for each source
+        .withColumn("mix_bucket", F.pmod("mix_hash", "mix_buckets"))
+    )
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("mix_chars").over(earlier.partitionBy("mix_name").orderBy("mix_bucket")), F.lit(0))
+    totals = dealt.groupBy("mix_name", "mix_bucket").agg(F.sum("mix_chars").alias("mix_chars"))
+    starts = totals.select("mix_name", "mix_bucket", before.alias("mix_start"))
+    within = F.coalesce(F.sum("mix_chars").over(earlier.partitionBy("mix_name", "mix_bucket").orderBy(*order)), F.lit(0))
     placed = (
-        docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("mix_row"), name.alias("mix_name"), F.col(id_col).alias("mix_id"))
-        .join(F.broadcast(schedule), "mix_name")  # one row for each source
-        .withColumn("mix_block", F.pmod(F.xxhash64("mix_id"), "mix_blocks"))
+        dealt.join(starts, ["mix_name", "mix_bucket"])
+        .withColumn("mix_within", within)
+        .withColumn("mix_block", F.expr(f"(mix_start + mix_within) div {block_chars}"))
+        .join(F.broadcast(schedule), "mix_name")
         .withColumn("mix_phase", F.expr("filter(mix_phases, p -> mix_block >= p.first AND mix_block < p.until)[0]"))
         .withColumn("mix_at", F.expr("mix_block - mix_phase.first"))
     )
@@ -139,8 +164,9 @@ def mix_sources(
     Ordered by ``slot``, the sources follow ``weights``; by default a source weighs the
     square root of its characters, so that small sources come up more often than by
     size. A source missing from ``weights`` has weight 0 and comes last. NULL is a source of its
-    own. Blocks hold about ``block_chars`` characters, of documents chosen by their hashed
-    ids; so rows that repeat an id share a block.
+    own. Blocks hold ``block_chars`` characters, so every source is within a block of its share
+    of the text, too, but for documents longer than that: those take up several blocks, and
+    stand in the first. Rows that repeat an id follow each other.
     """
     return _place(spark, docs, weights, block_chars, id_col).select(
         F.col("mix_id").alias("doc_id"),

@@ -137,6 +137,23 @@ def test_every_source_stays_within_a_block_of_its_share():
             assert abs(placed - (slot + 1) * quota / period) < 1
 
 
+def test_blocks_hold_equally_much_text(spark):
+    rng = random.Random(8)
+    texts = {i: words(i, rng.randrange(1, 60)) for i in range(3000)}
+    size = 1000
+    mixed = source_mixing.mix_sources(spark, documents(spark, list(texts.items())), block_chars=size).collect()
+    held = {}
+    for r in mixed:
+        blocks = held.setdefault(r.source, Counter())
+        blocks[r.block] += len(texts[r.doc_id]) + 1
+    assert sum(len(b) for b in held.values()) > 4 * source_mixing.BUCKET_BLOCKS
+    for blocks in held.values():
+        total = 0
+        for n in range(max(blocks) + 1):
+            total += blocks[n]
+            assert n == max(blocks) or 0 <= total - (n + 1) * size < size
+
+
 def test_mixing_keeps_rows_and_columns(spark):
     docs = documents(spark, TEXTS + [(None, "x"), (7, None), (7, None)])
     mixed = source_mixing.mix_sources(spark, docs, weights={"s0": 2, None: 1}, block_chars=2000).collect()
