@@ -15,7 +15,7 @@ follows by arithmetic. Nothing but the list of sources is handled in one place.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,8 +90,9 @@ def _place(
     weights: Mapping[str | None, float] | None,
     block_chars: int,
     id_col: str,
+    columns: Sequence[str],
 ) -> DataFrame:
-    """The rows of ``docs`` as ``mix_row``, each with its block, slot, release and deadline.
+    """These columns of ``docs`` as ``mix_row``, each row with its block, slot, release and deadline.
 
     A document's block follows from the characters of its source before it. Sources are
     divided into buckets by hashed ids: the buckets' totals are added up first, then the
@@ -116,7 +117,7 @@ def _place(
     schedule = spark.createDataFrame(list(weighed.items()), schema)
     buckets = spark.createDataFrame([(s, -(-n // BUCKET_BLOCKS)) for s, n in blocks.items()], "mix_name string, mix_buckets long")
 
-    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("mix_row")
+    row = F.struct(*(docs[f"`{c}`"] for c in columns)).alias("mix_row")
     order = ("mix_hash", "mix_id", "mix_text")
     dealt = (
         docs.select(
@@ -168,7 +169,7 @@ def mix_sources(
     of the text, too, but for documents longer than that: those take up several blocks, and
     stand in the first. Rows that repeat an id follow each other.
     """
-    return _place(spark, docs, weights, block_chars, id_col).select(
+    return _place(spark, docs, weights, block_chars, id_col, ["source"]).select(
         F.col("mix_id").alias("doc_id"),
         F.col("mix_row.source").alias("source"),
         *(F.col(f"mix_{c}").alias(c) for c in ("block", "slot", "release", "deadline")),
@@ -186,7 +187,7 @@ def in_mixed_order(
 
     Once written, the order is that of the files and their rows; :func:`in_stored_order` reads it back.
     """
-    placed = _place(spark, docs, weights, block_chars, id_col)
+    placed = _place(spark, docs, weights, block_chars, id_col, docs.columns)
     return placed.repartitionByRange("mix_slot", "mix_id").sortWithinPartitions("mix_slot", "mix_id").select("mix_row.*")
 
 
