@@ -86,6 +86,29 @@ def unusual_amounts(payments: DataFrame, times: int = 10, least_payments: int =
     return paid.join(usual, ["card_num", "day"]).filter(high).select("trans_id", "trans_date", "card_num", "amt", "usual_amt")
 
 
+def compromised_terminals(facts: DataFrame, misuse: DataFrame) -> DataFrame:
+    """Per terminal, the cards used there and those misused anywhere later on: where many are, card data is probably stolen.
+
+    ``misuse`` holds the payments that a rule flags. Returns ``terminal, n_cards, n_misused``
+    and ``lift``: the share of misused cards among the terminal's, divided by that among all
+    cards (NULL if none is misused). A card whose first use at the terminal isn't before its
+    first misuse says nothing against the terminal.
+
+    All uses of a card at a terminal shrink to their first before anything is joined.
+    """
+    uses = facts.filter(F.col("card_num").isNotNull() & F.col("terminal").isNotNull())
+    first_uses = uses.groupBy("terminal", "card_num").agg(F.min("trans_date").alias("first_use"))
+    first_misuse = misuse.groupBy("card_num").agg(F.min("trans_date").alias("first_misuse"))
+    seen = first_uses.join(first_misuse, "card_num", "left")
+    misused_card = F.when(F.col("first_misuse").isNotNull(), F.col("card_num"))
+    everywhere = seen.agg((F.count_distinct(misused_card) / F.nullif(F.count_distinct("card_num"), F.lit(0))).alias("share"))
+    terminals = seen.groupBy("terminal").agg(
+        F.count("*").alias("n_cards"), F.count_if(F.col("first_use") < F.col("first_misuse")).alias("n_misused")
+    )
+    usual = F.nullif(everywhere.scalar(), F.lit(0.0))
+    return terminals.withColumn("lift", F.col("n_misused") / F.col("n_cards") / usual)
+
+
 def to_report(flagged: DataFrame, clients: DataFrame, accounts: DataFrame, cards: DataFrame, event_type: str) -> DataFrame:
     """Report rows, with their event's keys: one for each flagged payment and each path from its card to a client."""
     paths = fraud.dimension_paths(clients, accounts, cards).filter(F.col("card_key").isNotNull())

@@ -558,7 +558,7 @@ JOIN dwh_accounts a ON a.account_num = k.account_num
 JOIN dwh_clients c ON c.client_id = a.client
 """
 
-FRAUD_DISTANT_CITIES = f"""
+_DISTANT_CITIES = f"""
 WITH paid AS (
   SELECT DISTINCT trans_id, trans_date, amt, card_num, terminal FROM {_ACCEPTED}
   WHERE oper_type = 'PAYMENT' AND oper_result = 'SUCCESS' AND card_num IS NOT NULL
@@ -570,9 +570,11 @@ WITH paid AS (
     SELECT 1 FROM located o WHERE o.card_num = p.card_num AND o.city <> p.city
     AND o.trans_date BETWEEN p.trans_date - INTERVAL 60 MINUTE AND p.trans_date)
 )
-{_PATTERN_REPORT}"""
+"""
+
+FRAUD_DISTANT_CITIES = _DISTANT_CITIES + _PATTERN_REPORT
 
-FRAUD_AMOUNT_PROBING = f"""
+_AMOUNT_PROBING = f"""
 WITH tried AS (
   SELECT DISTINCT card_num, trans_date, amt, oper_result FROM {_ACCEPTED}
   WHERE oper_type = 'PAYMENT' AND oper_result IN ('SUCCESS', 'REJECT') AND card_num IS NOT NULL
@@ -585,7 +587,42 @@ WITH tried AS (
   WHERE oper_result = 'SUCCESS' AND r1 = 'REJECT' AND r2 = 'REJECT' AND a2 > a1 AND a1 > amt
   AND trans_date - t2 <= INTERVAL 20 MINUTE
 )
-{_PATTERN_REPORT}"""
+"""
+
+FRAUD_AMOUNT_PROBING = _AMOUNT_PROBING + _PATTERN_REPORT
+
+COMPROMISED_TERMINALS = f"""
+WITH used AS (SELECT * FROM {_ACCEPTED} WHERE card_num IS NOT NULL AND terminal IS NOT NULL),
+misused AS (
+  SELECT card_num, min(trans_date) AS first_misuse FROM (
+    SELECT card_num, trans_date FROM ({_DISTANT_CITIES} SELECT * FROM flagged)
+    UNION ALL SELECT card_num, trans_date FROM ({_AMOUNT_PROBING} SELECT * FROM flagged)
+  ) GROUP BY card_num
+), usual AS (SELECT count(DISTINCT m.card_num) / count(DISTINCT u.card_num) AS share FROM used u LEFT JOIN misused m USING (card_num)),
+terminals AS (
+  SELECT terminal, count(DISTINCT card_num) AS n_cards,
+         count(DISTINCT CASE WHEN trans_date < first_misuse THEN card_num END) AS n_misused
+  FROM used LEFT JOIN misused USING (card_num) GROUP BY terminal
+)
+SELECT terminal, n_cards, n_misused, n_misused / n_cards / nullif(share, 0) AS lift FROM terminals, usual"""
+
+LINKED_CLIENTS = (
+    _with(_BLACKLIST)
+    + """, people AS (
+  SELECT client_id, passport_num, phone FROM dwh_clients UNION SELECT client_id, passport_num, phone FROM bank_clients
+), held AS (
+  SELECT client_id, 'passport' AS kind, passport_num AS thing FROM people UNION SELECT client_id, 'phone', phone FROM people
+  UNION SELECT client, 'account', account_num FROM dwh_accounts UNION SELECT client, 'account', account FROM bank_accounts
+  UNION SELECT client, 'card', card_num FROM dwh_accounts JOIN dwh_cards USING (account_num)
+  UNION SELECT client, 'card', card_num FROM bank_accounts JOIN bank_cards USING (account)
+), known AS (SELECT * FROM held WHERE trim(thing) <> '' AND client_id IN (SELECT client_id FROM people)),
+tied AS (SELECT DISTINCT a.client_id AS a, b.client_id AS b FROM known a JOIN known b USING (kind, thing) WHERE a.client_id <> b.client_id),
+reached AS (SELECT a, b FROM tied UNION SELECT r.a, t.b FROM reached r JOIN tied t ON t.a = r.b),
+members AS (SELECT a AS client_id, min(b) AS group_id FROM reached GROUP BY a)
+SELECT client_id, group_id, count(*) OVER (PARTITION BY group_id) AS n_clients,
+       count(*) FILTER (client_id IN (SELECT client_id FROM people JOIN blacklist USING (passport_num))) OVER (PARTITION BY group_id) AS n_blacklisted
+FROM members"""
+).replace("WITH", "WITH RECURSIVE", 1)
 
 # With the least and the greatest value that count as the usual amount: within a hundredth of the median's rank.
 UNUSUAL_AMOUNTS = (

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import fraud, patterns, snapshots
+from cardwatch.operators import fraud, patterns, person_links, snapshots, transactions
 from cardwatch.operators.blacklist import blacklisted_passports
 from cardwatch.operators.joins import skew_safe_join
-from cardwatch.plans.feed_jobs import blacklist_fact, payments, terminal_history
+from cardwatch.plans.feed_jobs import blacklist_fact, payments, terminal_history, transaction_fact
 from cardwatch.schemas import REPORT_COLUMNS
 from cardwatch.sources.tables import read_feed, read_table
 
@@ -201,8 +201,6 @@ def card_velocity(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_card_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Accepted transactions whose card is NULL or matches no warehouse card (trailing blanks removed)."""
-    from cardwatch.plans.feed_jobs import transaction_fact
-
     fact = transaction_fact(spark, root).select("trans_id", "card_num", "trans_date", "file_name")
     known = read_table(spark, root, "dwh_cards").select(F.rtrim("card_num").alias("_known")).distinct()
     return skew_safe_join(fact, known, "card_num", "_known", "left_anti")
@@ -246,3 +244,23 @@ def payment_terminal_version(spark: SparkSession, root: str) -> DataFrame:
 def unusual_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Successful payments far above what their card usually pays."""
     return patterns.unusual_amounts(payments(spark, root))
+
+
+def compromised_terminals(spark: SparkSession, root: str) -> DataFrame:
+    """Terminals whose cards are misused afterwards, by the rules on distant cities and on probed amounts."""
+    facts = transaction_fact(spark, root)
+    moved = patterns.distant_cities(transactions.successful_payments(facts), read_table(spark, root, "dwh_terminals"))
+    return patterns.compromised_terminals(facts, moved.unionByName(patterns.amount_probing(facts)))
+
+
+def linked_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of clients tied by passports, phones, accounts or cards, at the last load or now, with their blacklisted members."""
+    columns = ("client_id", "passport_num")
+    now = [read_table(spark, root, name) for name in ("bank_clients", "bank_accounts", "bank_cards")]
+    now[1:] = [table.withColumnRenamed("account", "account_num") for table in now[1:]]
+    last_load = _dims(spark, root)
+    held = person_links.holdings(*last_load).unionByName(person_links.holdings(*now))
+    clients = last_load[0].select(*columns).unionByName(now[0].select(*columns))
+    known = held.join(clients.select("client_id").distinct(), "client_id", "left_semi")
+    listed = clients.join(_blacklist(spark, root), "passport_num", "left_semi").select("client_id").distinct()
+    return person_links.linked_clients(known, listed)

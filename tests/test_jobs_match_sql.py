@@ -61,6 +61,8 @@ CASES = {
     "late_dimension_changes": (dj.late_dimension_changes, sql.LATE_DIMENSION_CHANGES),
     "dimension_reconciliation": (dj.dimension_reconciliation, sql.DIMENSION_RECONCILIATION),
     "terminal_snapshot_changes": (fj.terminal_snapshot_changes, sql.TERMINAL_SNAPSHOT_CHANGES),
+    "compromised_terminals": (rj.compromised_terminals, sql.COMPROMISED_TERMINALS),
+    "linked_clients": (rj.linked_clients, sql.LINKED_CLIENTS),
     "hidden_fraud_events": (rj.hidden_fraud_events, sql.HIDDEN_FRAUD_EVENTS),
 }
 
