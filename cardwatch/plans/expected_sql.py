@@ -194,6 +194,19 @@ FRAUD_BLACKLISTED_PASSPORT = (
 
 FRAUD_REPORT = _with(_FACT, _BLACKLIST, _CHAIN, _EVENTS) + "SELECT * FROM report"
 
+ERASE_DELETED_CLIENTS = (
+    _with(_FACT, _BLACKLIST, _CHAIN)
+    + f""", flagged AS (
+  SELECT {_TWELVE}, '1' AS event_type, bool_or(client_id IN (SELECT client_id FROM bank_clients)) AS kept FROM chain
+  WHERE passport_valid_to < trans_date OR passport_num IN (SELECT passport_num FROM blacklist)
+  GROUP BY ALL
+  UNION ALL
+  SELECT {_TWELVE}, '2', client_id IN (SELECT client_id FROM bank_clients) FROM chain WHERE valid_to < trans_date
+), report AS (SELECT {_REPORT_COLS.format(etype="event_type")}, kept FROM flagged)
+SELECT event_dt, CASE WHEN kept THEN passport END AS passport, CASE WHEN kept THEN fio END AS fio,
+       CASE WHEN kept THEN phone END AS phone, event_type, report_dt FROM report"""
+)
+
 FRAUD_PASSPORT = _with(_FACT, _BLACKLIST, _CHAIN, _EVENTS) + "SELECT * FROM report WHERE event_type = '1'"
 
 FRAUD_EXPIRED_ACCOUNT = _with(_FACT, _BLACKLIST, _CHAIN, _EVENTS) + "SELECT * FROM report WHERE event_type = '2'"

@@ -25,7 +25,7 @@ from cardwatch.plans.daily import (
 from cardwatch.plans.warehouse import MARKS, Warehouse
 from cardwatch.schemas import ACCOUNTS, ALL_DIMENSIONS, CARDS, CLIENTS, REPORT_COLUMNS, TERMINALS, DimensionSpec
 from cardwatch.session import work_root
-from cardwatch.sinks.mart import ReportMart
+from cardwatch.sinks.mart import ReportMart, clients_to_keep
 from cardwatch.sources.tables import read_feed, read_table
 
 DIM_TABLE = {"CLIENTS": "dwh_clients", "ACCOUNTS": "dwh_accounts", "CARDS": "dwh_cards", "TERMINALS": "dwh_terminals"}
@@ -127,6 +127,15 @@ def fraud_report(spark: SparkSession, root: str) -> DataFrame:
     return _to_mart(spark, fraud.to_report(report_jobs.fraud_events(spark, root), keep_keys=True))
 
 
+def erase_deleted_clients(spark: SparkSession, root: str) -> DataFrame:
+    """The fraud report's mart without the personal data of clients whom the bank has deleted; no event is lost."""
+    mart = ReportMart(spark, work_root(spark, "mart"))
+    mart.write(fraud.to_report(report_jobs.fraud_events(spark, root), keep_keys=True))
+    clients, accounts = read_table(spark, root, "dwh_clients"), read_table(spark, root, "dwh_accounts")
+    mart.erase_clients(clients_to_keep(read_table(spark, root, "bank_clients"), clients, accounts))
+    return mart.read()
+
+
 def _pattern_report(spark: SparkSession, root: str, flagged: DataFrame, event_type: str) -> DataFrame:
     dims = (read_table(spark, root, DIM_TABLE[spec.table_name]) for spec in (CLIENTS, ACCOUNTS, CARDS))
     return _to_mart(spark, patterns.to_report(flagged, *dims, event_type))

@@ -19,6 +19,7 @@ from tests.conftest import assert_same, rows_of, sf_root, sql_rows
 CASES = {
     "fraud_distant_cities": (run_jobs.fraud_distant_cities, sql.FRAUD_DISTANT_CITIES),
     "fraud_amount_probing": (run_jobs.fraud_amount_probing, sql.FRAUD_AMOUNT_PROBING),
+    "erase_deleted_clients": (run_jobs.erase_deleted_clients, sql.ERASE_DELETED_CLIENTS),
     "fraud_report": (run_jobs.fraud_report, sql.FRAUD_REPORT),
     "sync_clients": (run_jobs.sync_clients, sql.SYNC_CLIENTS),
     "sync_accounts": (run_jobs.sync_accounts, sql.SYNC_ACCOUNTS),
