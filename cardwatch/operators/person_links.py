@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.components import connected_components
 from cardwatch.operators.joins import skew_safe_join
+from cardwatch.session import checkpoint_root
 
 TRAITS = ("last", "first", "patronymic", "birth")
 DIFFERENT, NEAR, EQUAL = 0, 1, 2
@@ -151,11 +152,16 @@ def same_person(clients: DataFrame, certainty: float = 0.9) -> DataFrame:
     likeness = [f"{t}_likeness" for t in TRAITS]
     n_pairs = F.when(F.col("a.profile") == F.col("b.profile"), F.expr("a.n * (a.n - 1) / 2")).otherwise(F.expr("double(a.n * b.n)"))
     pairs = _compared(met).select(F.col("a.profile").alias("one"), F.col("b.profile").alias("two"), *likeness, n_pairs.alias("n"))
+    # Counted now and judged later: kept, so that the pairs are found only once.
+    checkpoint_root(clients.sparkSession)
+    pairs = pairs.checkpoint()
     patterns = [tuple(r) for r in pairs.groupBy(*likeness).agg(F.sum("n")).collect()]
     base, weights = _learn_weights(patterns, _chances(profiles, size.profiles), size.records)
     odds = F.lit(base)
     for t in TRAITS:
-        odds += F.coalesce(F.element_at(F.array(*map(F.lit, weights[t])), F.col(f"{t}_likeness") + 1), F.lit(0.0))
+        level = F.col(f"{t}_likeness")
+        different, near, equal = weights[t]
+        odds += F.when(level == DIFFERENT, different).when(level == NEAR, near).when(level == EQUAL, equal).otherwise(0.0)
     taken = pairs.filter(odds >= log(certainty / (1 - certainty))).select("one", "two")
     ones = records.select(F.col("profile").alias("one"), F.col("client_id").alias("a"))
     twos = records.select(F.col("profile").alias("two"), F.col("client_id").alias("b"))
