@@ -74,6 +74,17 @@ def _keys() -> Column:
     return F.when(known, F.array_distinct(F.concat(lasts, firsts, days)))
 
 
+def met_profiles(profiles: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of profiles with a key in common, once each; a profile of several records also meets itself.
+
+    A profile has dozens of keys, which the planner can't tell from the size of the table: it
+    would collect them all to send them to every task. So both sides are sorted by key instead.
+    """
+    keyed = profiles.select(F.struct("profile", *TRAITS, "n").alias("a"), F.explode(_keys()).alias("key"))
+    met = keyed.join(keyed.withColumnRenamed("a", "b").hint("merge"), "key")
+    return met.filter("a.profile < b.profile OR (a.profile = b.profile AND a.n > 1)").select("a", "b").distinct()
+
+
 def _compared(pairs: DataFrame) -> DataFrame:
     """Pairs with the likeness of each trait of ``a`` and ``b``; NULL where one of them lacks it."""
     def likeness(trait: str) -> Column:
@@ -146,12 +157,9 @@ def same_person(clients: DataFrame, certainty: float = 0.9) -> DataFrame:
     records = _traits(clients)
     profiles = records.groupBy("profile", *TRAITS).agg(F.count("*").alias("n"))
     size = profiles.agg(F.count("*").alias("profiles"), F.coalesce(F.sum("n"), F.lit(0)).alias("records")).first()
-    keyed = profiles.select(F.struct("profile", *TRAITS, "n").alias("a"), F.explode(_keys()).alias("key"))
-    met = keyed.join(keyed.withColumnRenamed("a", "b"), "key")
-    met = met.filter("a.profile < b.profile OR (a.profile = b.profile AND a.n > 1)").select("a", "b").distinct()
     likeness = [f"{t}_likeness" for t in TRAITS]
     n_pairs = F.when(F.col("a.profile") == F.col("b.profile"), F.expr("a.n * (a.n - 1) / 2")).otherwise(F.expr("double(a.n * b.n)"))
-    pairs = _compared(met).select(F.col("a.profile").alias("one"), F.col("b.profile").alias("two"), *likeness, n_pairs.alias("n"))
+    pairs = _compared(met_profiles(profiles)).select(F.col("a.profile").alias("one"), F.col("b.profile").alias("two"), *likeness, n_pairs.alias("n"))
     # Counted now and judged later: kept, so that the pairs are found only once.
     checkpoint_root(clients.sparkSession)
     pairs = pairs.checkpoint()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from cardwatch.operators import patterns
-from cardwatch.operators.person_links import holdings, linked_clients, same_person
+from cardwatch.operators.person_links import holdings, linked_clients, met_profiles, same_person
 from tests.conftest import rows_of
 
 NAMES = "client_id string, last_name string, first_name string, patronymic string, date_of_birth timestamp_ntz"
@@ -48,3 +48,14 @@ def test_only_uses_before_the_misuse_count(spark):
     misuse = spark.createDataFrame([("A", at(5)), ("A", at(8))], "card_num string, trans_date timestamp_ntz")
     assert rows_of(patterns.compromised_terminals(facts, misuse)) == {("P1", 2, 1, 1.0): 1, ("P2", 1, 0, 0.0): 1, ("P3", 2, 0, 0.0): 1}
     assert {r.lift for r in patterns.compromised_terminals(facts, misuse.limit(0)).collect()} == {None}
+
+
+def test_keys_of_profiles_are_never_collected(spark):
+    """Each profile has dozens of keys, so even a small table's are sorted and not sent to every task."""
+    profiles = spark.createDataFrame(
+        [("a", "petrov", "ivan", "", "1990-01-01", 2), ("b", "petrow", "ivan", "", "1990-01-01", 1), ("c", "sidorov", "oleg", "", "1990-01-01", 1)],
+        "profile string, last string, first string, patronymic string, birth string, n long",
+    )
+    met = met_profiles(profiles)
+    assert sorted((r.a.profile, r.b.profile) for r in met.collect()) == [("a", "a"), ("a", "b")]
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
