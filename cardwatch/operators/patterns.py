@@ -38,9 +38,20 @@ def distant_cities(payments: DataFrame, terminals: DataFrame, minutes: int = 60)
     cities = terminals.select("terminal_id", city.alias("city")).filter(F.col("city") != "")
     paid = payments.filter(F.col("card_num").isNotNull()).select("trans_id", "trans_date", "amt", "card_num", "terminal").distinct()
     located = paid.join(cities, paid["terminal"] == cities["terminal_id"])
-    before = Window.partitionBy("card_num", "slot").orderBy("second").rangeBetween(-60 * minutes, Window.currentRow)
-    seen = _slotted(located, 60 * minutes).select("*", (F.min("city").over(before) != F.max("city").over(before)).alias("moved"))
-    return seen.filter("moved AND NOT past").select("trans_id", "trans_date", "card_num")
+    order = Window.partitionBy("card_num", "slot").orderBy("second")
+    same_second = order.rangeBetween(Window.currentRow, Window.currentRow)
+    seen = _slotted(located, 60 * minutes).select(
+        "*", F.min("city").over(same_second).alias("first_city"), F.max("city").over(same_second).alias("last_city")
+    )
+    # The latest payment in another city comes right before a change of city, so no payment looks back on more than one.
+    seen = seen.withColumn("one", F.lag(F.struct("second", "first_city", "last_city")).over(order))
+    changed = F.least("first_city", "one.first_city") != F.greatest("last_city", "one.last_city")
+    seen = seen.withColumn("left_at", F.when(changed, F.col("one.second")))
+    elsewhere = F.max("left_at").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seen = seen.withColumn("elsewhere", elsewhere)
+    # Without an earlier payment in another city, the comparison is NULL, which counts as false.
+    moved = (F.col("first_city") != F.col("last_city")) | (F.col("second") - F.col("elsewhere") <= 60 * minutes)
+    return seen.filter(moved & ~F.col("past")).select("trans_id", "trans_date", "card_num")
 
 
 def amount_probing(facts: DataFrame, minutes: int = 20) -> DataFrame:

@@ -146,3 +146,22 @@ def test_only_complete_files_are_loaded(spark, small_root):
     accepted = read_table(spark, small_root, "transaction_files").transform(to_fact).groupBy("file_name").count()
     accepted = {r.file_name: r["count"] for r in accepted.collect()}
     assert all(r.n_loaded == (accepted.get(name, 0) if r.complete else 0) for name, r in rows.items())
+
+
+def test_a_payment_looks_back_on_one_change_of_city(spark):
+    """Brute force on made-up payments; a busy card's payments are not compared with the whole hour before each."""
+    places = {"P1": "A", "P2": "B", "P3": " a ", "P4": None}
+    start = dt.datetime(2026, 3, 1, 9)
+    made = [(f"t{n}", start + dt.timedelta(seconds=n * n * 37 % 90_000 // 60 * 60), Decimal(n), f"C{n % 3}", f"P{1 + n * n % 11 % 4}") for n in range(150)]
+    payments = spark.createDataFrame(made, "trans_id string, trans_date timestamp_ntz, amt decimal(18,2), card_num string, terminal string")
+    terminals = spark.createDataFrame(list(places.items()), "terminal_id string, terminal_city string")
+    found = patterns.distant_cities(payments, terminals)
+    city = lambda p: (places[p[4]] or "").strip().lower()
+    hour = dt.timedelta(hours=1)
+    want = {
+        p[0] for p in made for q in made
+        if p[3] == q[3] and city(p) and city(q) and city(p) != city(q) and dt.timedelta() <= p[1] - q[1] <= hour
+    }
+    assert {r.trans_id for r in found.collect()} == want
+    assert 0 < len(want) < 110
+    assert "-3600" not in found._jdf.queryExecution().optimizedPlan().toString()
