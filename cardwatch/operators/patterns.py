@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import fraud
 from cardwatch.operators.joins import skew_safe_join
 from cardwatch.operators.transactions import PAYMENT, SUCCESS
+from cardwatch.session import checkpoint_root
 
 TYPE_DISTANT_CITIES = "3"
 TYPE_AMOUNT_PROBING = "4"
@@ -123,5 +124,8 @@ def compromised_terminals(facts: DataFrame, misuse: DataFrame) -> DataFrame:
 def to_report(flagged: DataFrame, clients: DataFrame, accounts: DataFrame, cards: DataFrame, event_type: str) -> DataFrame:
     """Report rows, with their event's keys: one for each flagged payment and each path from its card to a client."""
     paths = fraud.dimension_paths(clients, accounts, cards).filter(F.col("card_key").isNotNull())
+    # Counted by card before they are joined: kept, so that the rule runs only once.
+    checkpoint_root(flagged.sparkSession)
+    flagged = flagged.checkpoint()
     events = skew_safe_join(flagged.withColumnRenamed("card_num", "tx_card"), paths, "tx_card", "card_key")
     return fraud.to_report(events.withColumn("event_type", F.lit(event_type)), keep_keys=True)
