@@ -8,9 +8,11 @@ import time
 import pytest
 
 from cardwatch.functions import file_date, parse_amount, parse_timestamp
+from cardwatch.plans import feed_jobs
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources.files import read_transaction_files
 from cardwatch.streaming.ingest import ingest_transaction_files
+from tests.conftest import rows_of
 
 HEADER = "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal"
 
@@ -62,3 +64,13 @@ def test_a_name_without_a_date_fails_in_any_session(spark, ansi, name):
             spark.createDataFrame([(name,)], "n string").select(file_date("n")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_contents_of_repeated_ids_are_shuffled_as_digests(spark, tmp_path):
+    fields = "transaction_id string, transaction_date string, amount string, card_num string, oper_type string, oper_result string, terminal string, file_name string"
+    same = ("1", "d", "5", "7", "p", "s", "t", "f")
+    rows = [same, same, ("2", "d", "51", "2", "p", "s", "t", "f"), ("2", "d", "5", "12", "p", "s", "t", "g"), ("3", None, "5", "7", "p", "s", "t", "f"), ("3", "", "5", "7", "p", "s", "t", "f")]
+    spark.createDataFrame(rows, fields).write.parquet(str(tmp_path / "transaction_files.parquet"))
+    found = feed_jobs.duplicate_transactions(spark, str(tmp_path))
+    assert sorted(rows_of(found)) == [("1", 2, 1, 1), ("2", 2, 2, 2), ("3", 2, 1, 2)]
+    assert "md5" in found._jdf.queryExecution().optimizedPlan().toString()
