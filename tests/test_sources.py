@@ -12,6 +12,7 @@ from cardwatch.sources.jdbc import key_slices
 from cardwatch.sources.xlsx import read_sheets
 from tests.conftest import rows_of
 from cardwatch.sinks.workbooks import write_workbook
+from cardwatch.streaming.flags import flag_payments, store_paths
 
 HEADER = "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal"
 
@@ -103,3 +104,20 @@ def test_key_slices_cover_every_value_once():
 
     for v in values:
         assert sum(holds(c, v) for c in clauses) == 1
+
+
+def test_only_card_paths_that_can_break_a_rule_are_kept_for_the_stream(spark):
+    """Made-up cards: one blacklisted, one whose account ends, one without any date."""
+    end = dt.datetime(2026, 3, 5)
+    fields = ("card_key string, blacklisted boolean, passport_valid_to timestamp_ntz, valid_to timestamp_ntz, "
+              "passport_num string, last_name string, first_name string, patronymic string, phone string")
+    who = ("1", "L", "F", "P", "7")
+    stored = store_paths(spark.createDataFrame([("A", True, None, None, *who), ("B", False, None, end, *who), ("C", False, None, None, *who)], fields))
+    assert {r.card_key for r in stored.select("card_key").collect()} == {"A", "B"}
+    raw = spark.createDataFrame(
+        [(f"{card}{day}", f"2026-03-0{day} 00:00:00", "5", card, "PAYMENT", "SUCCESS", "T", "f") for card in "ABC" for day in (4, 5, 6)],
+        "transaction_id string, transaction_date string, amount string, card_num string, oper_type string, oper_result string, terminal string, file_name string",
+    )
+    assert sorted((r.trans_id, r.event_type) for r in flag_payments(raw, stored).select("trans_id", "event_type").collect()) == [
+        ("A4", "1"), ("A5", "1"), ("A6", "1"), ("B6", "2")
+    ]
