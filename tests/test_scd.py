@@ -36,3 +36,13 @@ def test_merge_takes_changes_drops_the_vanished_and_counts_the_rejected(spark):
 def test_sync_reads_source_and_target_once(spark, small_root):
     plan = dimension_jobs.sync_clients(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 2
+
+
+def test_merge_tells_whether_it_alters_the_dimension(spark):
+    target = spark.createDataFrame([("same", "A", OLD, None), ("twice", "A", OLD, None)], FIELDS)
+    kept = [("same", "A", OLD, NEW), ("twice", "B", OLD, NEW), ("twice", "C", OLD, NEW), (None, "D", NEW, None)]
+    altered = lambda rows: scd.merge(target, spark.createDataFrame(rows, FIELDS), F.lit(True), CARDS).agg(F.max("altered")).first()[0]
+    assert not altered(kept)
+    assert altered([*kept, ("added", "A", NEW, None)])
+    assert altered([("same", "B", OLD, NEW), *kept[1:]])
+    assert altered(kept[1:])
