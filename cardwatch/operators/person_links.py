@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.components import connected_components
 from cardwatch.operators.joins import skew_safe_join
-from cardwatch.session import checkpoint_root
+from cardwatch.session import checkpoint_root, work_root
 
 TRAITS = ("last", "first", "patronymic", "birth")
 DIFFERENT, NEAR, EQUAL = 0, 1, 2
@@ -38,9 +38,12 @@ def linked_clients(held: DataFrame, listed: DataFrame) -> DataFrame:
     ``n_clients`` and ``n_blacklisted``.
 
     The clients of one holding are each tied to its smallest client, not to each other: a
-    phone that a third of all clients give costs one row for each of them.
+    phone that a third of all clients give costs one row for each of them. The holdings are
+    stored first, since three steps read them.
     """
-    held = held.distinct()
+    spark, kept = held.sparkSession, work_root(held.sparkSession, "holdings")
+    held.distinct().write.parquet(kept)
+    held = spark.read.parquet(kept)
     shared = held.groupBy("held").agg(F.min("client_id").alias("smallest"), F.max("client_id").alias("largest"))
     shared = shared.filter("smallest <> largest").select(F.col("held").alias("same"), "smallest")
     ties = skew_safe_join(held, shared, "held", "same").select(F.col("client_id").alias("a"), F.col("smallest").alias("b"))

@@ -30,6 +30,21 @@ def test_no_ties_give_no_groups(spark):
     assert same_person(spark.createDataFrame([], NAMES)).count() == 0
 
 
+def test_holdings_are_worked_out_once(spark):
+    """Putting them together joins every dimension, so the steps that need them read a stored copy."""
+    kinds, seen = "client_id string, held string", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    held = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], kinds).mapInArrow(counted, kinds)
+    listed = spark.createDataFrame([("b",)], "client_id string")
+    assert rows_of(linked_clients(held, listed)) == {("a", "a", 2, 1): 1, ("b", "a", 2, 1): 1}
+    assert seen.value == 3
+
+
 def test_twins_are_two_people_and_typing_errors_are_one(spark):
     born = [dt.datetime(1950, 1, 1) + dt.timedelta(days=97 * n) for n in range(200)]
     word = lambda n: "".join("bdfgklmnrstvz"[n // 13**i % 13] + "aeiou"[(n + i) % 5] for i in range(3))
